@@ -51,25 +51,43 @@ def sf0001() -> str:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        r = round(v, 6) + 0.0
-        return r
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, list, tuple)):
         try:
-            return _norm(v.item())
+            v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 4) + 0.0
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
+
+
 def normalise_rows(rows) -> list[tuple]:
-    """Rows as tuples with doubles rounded to six places, sorted."""
+    """Rows as tuples, NaN made comparable, sorted with doubles rounded to four places."""
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_equal(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -90,10 +108,11 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     cols, expected = duckdb_rows(sql, folder)
     got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     a, b = normalise_rows(got), normalise_rows(expected)
-    if a != b:
+    if not rows_equal(a, b):
+        bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:3]
         sa, sb = set(a), set(b)
         only_spark = sorted(sa - sb, key=str)[:5]
         only_sql = sorted(sb - sa, key=str)[:5]
         raise AssertionError(
-            f"{len(a)} rows vs {len(b)} expected; only in Spark: {only_spark}; only in SQL: {only_sql}"
+            f"{len(a)} rows vs {len(b)} expected; first differences {bad}; only in Spark: {only_spark}; only in SQL: {only_sql}"
         )

@@ -94,6 +94,20 @@ assessment AS (
 ),
 horizons AS (
     SELECT CAST(range AS INTEGER) AS h FROM range(1, 11)
+),
+odates AS (
+    SELECT DISTINCT series_id, CAST(dt AS DATE) AS date FROM log WHERE variable_type = 'outcome'
+),
+training AS (
+    SELECT o.series_id, o.date AS anchor,
+           CAST(row_number() OVER (PARTITION BY o.series_id ORDER BY o.date) AS INTEGER) AS forecast_id
+    FROM odates o JOIN (SELECT series_id, max(date) AS last FROM odates GROUP BY ALL) l USING (series_id)
+    WHERE o.date >= DATE '2023-03-16' AND o.date <= least(l.last, DATE '2025-09-30') - 10
+),
+anchors_all AS (
+    SELECT series_id, anchor FROM training
+    UNION
+    SELECT series_id, anchor FROM assessment
 )
 """
 
