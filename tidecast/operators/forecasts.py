@@ -18,7 +18,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
         *FORECAST_KEY,
         F.when(~F.isnan("yhat"), F.col("yhat")).alias("yhat"),
         "fitted_at",
-    )
+    ).filter(F.col("fitted_at").isNotNull())
     latest = F.max_by(F.struct(F.col("yhat").alias("yhat")), F.col("fitted_at"))
     return (
         clean.groupBy(*FORECAST_KEY)
