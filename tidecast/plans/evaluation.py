@@ -264,7 +264,7 @@ def bootstrap_interval(
     return weekly_bootstrap(weekly, replicates, seed)
 
 
-MODEL_CELLS_SQL = """
+_MODEL_CELLS_SQL = """
 , cells2 AS (
     SELECT series_id, anchor, h,
            max(yhat) FILTER (WHERE model = 'gp_calendar') AS ya,
@@ -423,7 +423,7 @@ FROM t
 )
 
 ERROR_DIAGNOSTICS_SQL = with_log(
-    MODEL_CELLS_SQL
+    _MODEL_CELLS_SQL
     + """
 , g AS (
     SELECT series_id, h, count(*) AS n, stddev_samp(ya) AS sa, stddev_samp(yb) AS sb, stddev_samp(actual) AS sy,
