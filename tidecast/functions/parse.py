@@ -22,10 +22,20 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def coerce_numeric(text: Column) -> Column:
-    """Trimmed decimal text to double; junk, NaN and infinities become NULL."""
+    """Trimmed decimal text to double; junk, NaN, infinities and overflow become NULL.
+
+    The pattern test runs once per row; NaN and Infinity texts never match it,
+    so only an overflowing exponent needs the finiteness test.
+    """
+    trimmed = F.trim(text)
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
+
+
+def is_placeholder_text(text: Column) -> Column:
+    """True when the raw text is the -9999 placeholder (``-9999``, ``-9999.0``, ``-9.999e3``)."""
     trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return (trimmed.try_cast("double") == F.lit(PLACEHOLDER)) & trimmed.rlike(DECIMAL_PATTERN)
 
 
 def is_placeholder(value: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidecast.functions.parse import coerce_numeric, is_placeholder, parse_timestamp
+from tidecast.functions.parse import coerce_numeric, is_placeholder_text, parse_timestamp
 
 TYPED_COLUMNS = ("series_id", "dt", "metric_name", "value", "coverage", "coverage_label", "variable_type", "release")
 
@@ -32,14 +32,14 @@ def parse_log(raw: DataFrame) -> DataFrame:
 
 def typed_log(raw: DataFrame) -> DataFrame:
     """Rows with a parseable time and without the placeholder, duplicates kept."""
-    parsed = parse_log(raw)
-    return parsed.filter(F.col("dt").isNotNull() & ~is_placeholder(F.col("value"))).select(*TYPED_COLUMNS)
+    keep = parse_timestamp(F.col("dt")).isNotNull() & ~F.coalesce(is_placeholder_text(F.col("value")), F.lit(False))
+    return parse_log(raw.filter(keep)).select(*TYPED_COLUMNS)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Rows whose time cannot be parsed, with their raw text, placeholders left out."""
-    parsed = parse_log(raw)
-    return parsed.filter(F.col("dt").isNull() & ~is_placeholder(F.col("value"))).select(
+    drop = parse_timestamp(F.col("dt")).isNotNull() | F.coalesce(is_placeholder_text(F.col("value")), F.lit(False))
+    return parse_log(raw.filter(~drop)).select(
         "series_id", "dt_text", "metric_name", "value_text", "coverage", "coverage_label", "variable_type", "release"
     )
 
