@@ -117,7 +117,7 @@ class GPParams:
     """Sparse Gaussian-process settings shared by both feature sets."""
 
     n_inducing: int = 100
-    n_iterations: int = 40
+    n_iterations: int = 20
     init_outputscale: float = 2.0
     seed: int = 0
 
