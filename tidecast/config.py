@@ -141,8 +141,9 @@ class BacktestParams:
     test_rows: int = 10
     alpha: float = 0.5
     n_folds: int = 10
-    n_lambdas: int = 30
+    n_lambdas: int = 20
     seed: int = 123
+    block: int = 50
     rolling_window: int = 7
     outcome_row_lag: int = 3
     stride: int = 1

@@ -30,3 +30,27 @@ def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_identity(spark, folder: str, names=("observations.parquet", "late_observations.parquet")) -> str:
+    """Names, sizes and modification times of the input tables: changes whenever the input does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [folder.rstrip("/")]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        for status in fs.listStatus(path):
+            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
