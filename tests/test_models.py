@@ -80,3 +80,23 @@ def test_bootstrap_point_is_exact_and_interval_covers_it():
     se = values.std(ddof=1) / np.sqrt(len(values))
     assert lo < point < hi
     assert abs((hi - lo) - 2 * 1.96 * se * np.sqrt((len(values) - 1) / len(values))) < 0.5 * se
+
+
+def test_stacked_solve_of_many_splits_equals_one_split_at_a_time():
+    from tidecast.operators.elastic_net import cv_fit_many
+
+    rng = np.random.default_rng(5)
+    problems = []
+    for width in (4, 7, 1, 7):
+        x = rng.normal(size=(60, width))
+        x[:, 0] = x[:, 0] + 0.95 * x[:, -1]
+        y = x @ rng.normal(size=width) + 0.3 * rng.normal(size=60)
+        problems.append(((x - x.mean(0)) / x.std(0, ddof=1), y))
+    # A tiny byte budget forces one split per chunk for half of the check.
+    for budget in (256 << 20, 1):
+        stacked = cv_fit_many(problems, 0.5, 10, 20, [np.random.default_rng(i) for i in range(4)], budget)
+        for i, (x, y) in enumerate(problems):
+            lam, mse, b0, beta, _, _ = cv_fit(x, y, 0.5, 10, 20, np.random.default_rng(i))
+            got = stacked[i]
+            assert np.isclose(got[0], lam) and np.isclose(got[1], mse, rtol=1e-5)
+            assert np.isclose(got[2], b0, atol=1e-5) and np.allclose(got[3], beta, atol=1e-5)
