@@ -6,6 +6,11 @@ import math
 import os
 import tempfile
 
+# One BLAS thread per process: Spark already runs one task per core, and
+# multi-threaded BLAS beside it oversubscribes the cores and can stall.
+for _var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+    os.environ.setdefault(_var, "1")
+
 import pytest
 from pyspark.sql import SparkSession
 
