@@ -8,15 +8,15 @@ texts that repeat themselves, a logistic calibration turns the differences into
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecast.llm.common import labelled_sample, slices
+from tidecast.llm.common import labelled_sample
 
 
 # Texts are kept from this score on.
@@ -134,17 +134,15 @@ def fit_texts(good: list[str], bad: list[str], params: CompressionParams = Compr
     return model
 
 
-def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """``doc_id`` and ``quality_score`` (0 to 1, higher: better) of every whole text, one row per input row.
+def quality_of(text: F.Column, model: CompressionModel) -> F.Column:
+    """Column with the score (0 to 1, higher: better) of every whole text in the column ``text``.
 
     Only the text counts.  Null and empty texts get 0.5; equal texts get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            scores = shared.value.score([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "quality_score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.score([t or "" for t in texts]), dtype="float64")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, quality_score double")
+    return score(text)

@@ -17,6 +17,7 @@ from tidecast.llm import (
     packing,
     page_text,
     pivot_index,
+    repeated_passages,
     token_counts,
     toxicity,
 )
@@ -39,9 +40,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels.where(fold(3) != 1))
-    predicted = (F.col("toxicity_score") >= model.params.cut).cast("int").alias("predicted")
-    score = F.col("toxicity_score").alias("score")
-    return toxicity.score_toxicity(docs, model).select("doc_id", (fold(3) == 1).alias("held_out"), score, predicted, "text_language")
+    scored = docs.select("doc_id", toxicity.toxicity_of(F.col("text"), model).alias("found"))
+    predicted = (F.col("found.score") >= model.params.cut).cast("int").alias("predicted")
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "found.score", predicted, "found.language")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +52,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = compression_quality.fit_quality(docs, labels.where(fold(5) != 0))
-    score = F.col("quality_score").alias("score")
-    predicted = (F.col("quality_score") >= compression_quality.KEEP_FROM).cast("int").alias("predicted")
-    return compression_quality.score_quality(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), score, predicted)
+    scored = docs.select("doc_id", compression_quality.quality_of(F.col("text"), model).alias("score"))
+    predicted = (F.col("score") >= compression_quality.KEEP_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +68,11 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
 
 
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses and keeps when strings of 100 bytes that occurred before are removed."""
+    return repeated_passages.measure_repeats(read_table(spark, folder, "documents"))
+
+
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicates of every vector, and its group."""
     return pivot_index.group_near_vectors(read_table(spark, folder, "embeddings"))

@@ -224,4 +224,5 @@ def group_near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDup
     named = named.select("set_hash", F.coalesce("component", "first").alias("component"))
     out = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
     group = F.coalesce("component", "doc_id")
-    return out.select("doc_id", "n_shingles", group.alias("component_id"), (group == F.col("doc_id")).alias("kept"))
+    kept = F.coalesce(group == F.col("doc_id"), group.isNull()).alias("kept")
+    return out.select("doc_id", "n_shingles", group.alias("component_id"), kept)

@@ -10,15 +10,15 @@ function words, and every language's cut is moved to the same published score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecast.llm.common import labelled_sample, slices
+from tidecast.llm.common import labelled_sample
 
 # Frequent function words by which a text's language is recognised; a text with none of them belongs to "other".
 FUNCTION_WORDS = {
@@ -216,23 +216,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     return fit_texts([t for t, _ in sample], y, params)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``toxicity_score`` (0 to 1) and ``text_language`` of every whole text, one row per input row.
+def toxicity_of(text: F.Column, model: ToxicityModel) -> F.Column:
+    """Column with the ``score`` (0 to 1) and the recognised ``language`` of every whole text in the column ``text``.
 
     A text is toxic in its language's calibration where the score reaches ``model.params.cut``.  Only the text counts;
     null and empty texts get the score of a text in which no filter responds.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [shared.value.score(t or "") for t in batch.column("text").to_pylist()]
-            columns = pa.array([s for s, _ in found], pa.float64()), pa.array([k for _, k in found], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns], names=["doc_id", "toxicity_score", "text_language"]
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, toxicity_score double, text_language string"
-    )
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("score double, language string")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.score(t or "") for t in texts], columns=["score", "language"])
+
+    return score(text)
