@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +52,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     texts = docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).where("_text IS NOT NULL")
     rows = texts.join(ids, "_id").dropDuplicates(["_id"]).collect()
     return [(r["_text"], r["_label"]) for r in sorted(rows, key=lambda r: r["_id"])]
+
+
+# Bits of the map by which rows without a partner are dropped before a shuffle.
+MAP_BITS = 2**26
+
+
+def likely_among(ids: DataFrame, column: str) -> F.Column:
+    """A condition that holds for every row whose ``column`` occurs in ``ids``, and for few others.
+
+    The ids are marked in a bit map of fixed size, 8 MB, whatever their number.  Filtering by it before a join spares
+    the shuffle of most rows that the join would drop; the join itself still decides.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
+    marks = ids.select(bucket.alias("b")).groupBy(F.shiftright("b", 5).alias("word"))
+    words = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(b & 31 AS INT))")).alias("bits")).toArrow()
+    bits = np.zeros(MAP_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def marked(buckets: pd.Series) -> pd.Series:
+        b = buckets.to_numpy(np.int64)
+        return pd.Series(shared.value[b >> 5] >> (b & 31).astype(np.uint32) & 1 == 1)
+
+    return marked(bucket)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import slices, store
+from tidecast.llm.common import likely_among, slices, store
 from tidecast.llm.components import connected_components, local_roots
 
 
@@ -157,7 +157,7 @@ def compare_sets(sets: list[np.ndarray], percent: int, parts: np.ndarray) -> np.
 
 def verified_links(docs: DataFrame, blocks: DataFrame, pairs: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """Links (``a``, ``b``) that span the components of the confirmed similarities within each pair of blocks."""
-    texts = docs.select("doc_id", "text").join(blocks, "doc_id")
+    texts = docs.select("doc_id", "text").where(likely_among(blocks.select("doc_id"), "doc_id")).join(blocks, "doc_id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
