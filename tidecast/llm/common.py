@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,22 +58,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 MAP_BITS = 2**26
 
 
-def likely_among(ids: DataFrame, column: str) -> F.Column:
-    """A condition that holds for every row whose ``column`` occurs in ``ids``, and for few others.
+def id_bucket(column: str) -> F.Column:
+    """Place of an id in the bit map."""
+    return F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
 
-    The ids are marked in a bit map of fixed size, 8 MB, whatever their number.  Filtering by it before a join spares
-    the shuffle of most rows that the join would drop; the join itself still decides.
+
+def id_map(ids: DataFrame, column: str) -> Broadcast:
+    """Bit map of fixed size (8 MB), whatever the number of ``ids``, that marks the bucket of each of them.
+
+    Dropping the rows in unmarked buckets before a join spares the shuffle of most rows that the join would drop; the
+    join itself still decides.
     """
-    bucket = F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
-    marks = ids.select(bucket.alias("b")).groupBy(F.shiftright("b", 5).alias("word"))
+    marks = ids.select(id_bucket(column).alias("b")).groupBy(F.shiftright("b", 5).alias("word"))
     words = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(b & 31 AS INT))")).alias("bits")).toArrow()
     bits = np.zeros(MAP_BITS // 32, np.uint32)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(bits)
+    return ids.sparkSession.sparkContext.broadcast(bits)
 
-    @F.pandas_udf("boolean")
-    def marked(buckets: pd.Series) -> pd.Series:
-        b = buckets.to_numpy(np.int64)
-        return pd.Series(shared.value[b >> 5] >> (b & 31).astype(np.uint32) & 1 == 1)
 
-    return marked(bucket)
+def marked(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Which buckets the map marks."""
+    return bits[buckets >> 5] >> (buckets & 31).astype(np.uint32) & 1 == 1

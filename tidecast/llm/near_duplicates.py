@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import likely_among, slices, store
+from tidecast.llm.common import id_bucket, id_map, marked, slices, store
 from tidecast.llm.components import connected_components, local_roots
 
 
@@ -157,19 +157,16 @@ def compare_sets(sets: list[np.ndarray], percent: int, parts: np.ndarray) -> np.
 
 def verified_links(docs: DataFrame, blocks: DataFrame, pairs: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """Links (``a``, ``b``) that span the components of the confirmed similarities within each pair of blocks."""
-    texts = docs.select("doc_id", "text").where(likely_among(blocks.select("doc_id"), "doc_id")).join(blocks, "doc_id")
+    candidates = id_map(blocks, "doc_id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shingles(t, params.words).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in ("doc_id", "home", "part")), pa.array(found, pa.binary())],
-                names=["doc_id", "home", "part", "found"],
-            )
+            batch = batch.filter(pa.array(marked(candidates.value, batch.column("bucket").to_numpy())))
+            found = [shingles(t or "", params.words).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "found"])
 
-    sets = texts.select("doc_id", "home", "part", "text").mapInArrow(
-        sets_of, "doc_id bigint, home bigint, part bigint, found binary"
-    )
+    texts = docs.select("doc_id", "text", id_bucket("doc_id").alias("bucket"))
+    sets = texts.mapInArrow(sets_of, "doc_id bigint, found binary").join(blocks, "doc_id")
     sides = pairs.withColumn("side", F.explode(F.when(F.col("block") == F.col("other"), F.array("block")).otherwise(F.array("block", "other"))))
     sides = sides.select(
         F.xxhash64("block", "other").alias("pair"), F.col("side.home").alias("home"), F.col("side.part").alias("part"),

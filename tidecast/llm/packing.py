@@ -39,6 +39,9 @@ class PackingParams:
 # Tokens of so many distinct words are remembered by a worker before it starts afresh.
 REMEMBERED = 600_000
 
+# Stands between words that are encoded in one call; a token of its own in these vocabularies.
+MARK = "|"
+
 
 class WordTokens:
     """Token ids of texts, for vocabularies that drop white space and case: words are encoded once and then remembered."""
@@ -48,9 +51,6 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        specials = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id = next(iter(specials), None)
-        self.mark = specials[self.mark_id].content if specials else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -58,20 +58,29 @@ class WordTokens:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """As ``encode``, for many short texts: a special token stands between them, so that one call encodes many."""
-        if self.mark is None or any(self.mark in w for w in words):
+        """As ``encode``, for many words without white space: a mark stands between them, so that one call does many."""
+        mark = np.frombuffer(self.encode([MARK])[0], "<u4")
+        if len(mark) != 1 or any(MARK in w for w in words):
             return self.encode(words)
         out: list[bytes] = []
-        groups = [words[i : i + 2048] for i in range(0, len(words), 2048)]
-        for found in self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False):
-            ids = np.array(found.ids, "<u4")
-            data, last = ids.tobytes(), 0
-            for at in (4 * np.flatnonzero(ids == self.mark_id)).tolist():
+        for start in range(0, len(words), 2048):
+            data, last = self.encode([f" {MARK} ".join(words[start : start + 2048])])[0], 0
+            for at in (4 * np.flatnonzero(np.frombuffer(data, "<u4") == mark)).tolist():
                 out.append(data[last:at])
                 last = at + 4
             out.append(data[last:])
         return out
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the tokens of new words.  A full stop or comma after a letter is a token of its own."""
+        ended = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        stems = {*ended.values(), ".", ","}.union(words.difference(ended)).difference(self.known)
+        marked = [w for w in stems if MARK in w]
+        plain = list(stems.difference(marked))
+        self.known.update(zip(marked, self.encode(marked), strict=True))
+        self.known.update(zip(plain, self.encode_words(plain), strict=True))
+        self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in ended.items())
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         # str.split takes the separators \\x1c to \\x1f for white space; the vocabulary's own pattern doesn't.
@@ -80,10 +89,9 @@ class WordTokens:
         words = [(t.lower() if t.isascii() else t).split() if p else [] for t, p in zip(texts, plain, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known = {}
+        if new := set().union(*words).difference(self.known):
+            self.learn(new)
         known = self.known
-        new = list({w for own in words for w in own if w not in known})
-        if new:
-            known.update(zip(new, self.encode_words(new), strict=True))
         return [
             b"".join(map(known.__getitem__, own)) if p else self.encode([t])[0]
             for t, own, p in zip(texts, words, plain, strict=True)
