@@ -72,8 +72,8 @@ class WordTokens:
         return out
 
     def learn(self, words: set[str]) -> None:
-        """Remember the tokens of new words.  A full stop or comma after a letter is a token of its own."""
-        ended = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        """Remember the tokens of new words.  A full stop or comma after a small letter is a token of its own."""
+        ended = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha() and w[-2].islower()}
         stems = {*ended.values(), ".", ","}.union(words.difference(ended)).difference(self.known)
         marked = [w for w in stems if MARK in w]
         plain = list(stems.difference(marked))
