@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heappop, heappush
 from zlib import crc32
 
@@ -98,6 +99,12 @@ class WordTokens:
         ]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """One for each worker process, so that its tasks share what they have learned."""
+    return WordTokens(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams) -> DataFrame:
     """Pieces of every whole text: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -105,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams) ->
     end, step = np.array([params.end_token], "<u4").tobytes(), 4 * params.length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(vocabulary.value)
+        tokens = word_tokens(vocabulary.value)
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             out = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,12 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, parts)) + special for parts, special in split]
 
 
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """One for each worker process, so that its tasks share the counts that they remember."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text, one row per input row.
 
@@ -114,7 +121,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary.value)
+        counter = token_counter(vocabulary.value)
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             sizes = [len(t.encode()) for t in texts]
