@@ -16,6 +16,7 @@ from tidecast.llm import (
     near_duplicates,
     packing,
     page_text,
+    piece_lattice,
     pivot_index,
     repeated_passages,
     token_counts,
@@ -63,6 +64,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(docs, near_duplicates.NearDuplicateParams(words=2))
 
 
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    return piece_lattice.encode_documents(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document packed into training sequences of 4096 tokens, one row per piece."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
