@@ -35,8 +35,8 @@ class NearDuplicateParams:
     percent: int = 80
     hashes: int = 10
     minima: int = 3
-    block_documents: int = 768
-    block_shingles: int = 1_000_000
+    block_documents: int = 512
+    block_shingles: int = 300_000
     seed: int = 11
 
 
