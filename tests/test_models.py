@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidecast.operators.elastic_net import _moments, cd_batch, cv_fit, fista_batch
+from tidecast.operators.elastic_net import cv_fit_many, moments, varies
 from tidecast.operators.gp_math import exact_gp_mean, fit_sparse_gp, predict_mean
 from tidecast.operators.kalman import smooth_fill
 from tidecast.operators.resampling import bootstrap_quantiles
@@ -37,10 +37,9 @@ def test_elastic_net_meets_its_optimality_conditions():
     beta = np.zeros(120)
     beta[:3] = [2.0, -1.0, 0.5]
     y = 1 + x @ beta + 0.1 * rng.normal(size=90)
-    keep = x.max(0) > x.min(0)
     xs = (x - x.mean(0)) / x.std(0, ddof=1)
-    lam, mse, b0, b, _, _ = cv_fit(xs[:, keep], y, 0.5, 10, 20, np.random.default_rng(3))
-    xm, ym, g, c = _moments(xs[:, keep], y)
+    lam, mse, b0, b = cv_fit_many([(xs, y)], 0.5, 10, 50, [np.random.default_rng(3)], precision=1e-16)[0]
+    _, _, g, c = moments(xs, y)
     grad = c - g @ b
     active = b != 0
     assert np.abs(grad[active] - lam * (0.5 * np.sign(b[active]) + 0.5 * b[active])).max() < 1e-5
@@ -48,14 +47,24 @@ def test_elastic_net_meets_its_optimality_conditions():
     assert set(np.flatnonzero(np.abs(b) > 0.2)) == {0, 1, 2}
 
 
-def test_proximal_and_coordinate_solvers_agree():
+def test_chosen_penalty_lies_inside_the_path_and_more_penalties_change_little():
     rng = np.random.default_rng(4)
-    x = rng.normal(size=(60, 8))
-    y = x[:, 0] - x[:, 1] + rng.normal(size=60)
-    _, _, g, c = _moments(x, y)
-    l1, l2 = np.array([0.05, 0.2]), np.array([0.05, 0.2])
-    gs, cs = np.stack([g, g]), np.stack([c, c])
-    assert np.allclose(fista_batch(gs, cs, l1, l2, tol=1e-12), cd_batch(gs, cs, l1, l2, tol=1e-12), atol=1e-7)
+    problems = []
+    for _ in range(6):
+        x = rng.normal(size=(90, 12))
+        problems.append(((x - x.mean(0)) / x.std(0, ddof=1), x[:, 0] - 0.5 * x[:, 1] + rng.normal(size=90)))
+    few, many = (
+        cv_fit_many(problems, 0.5, 10, n, [np.random.default_rng(i) for i in range(6)], precision=1e-12) for n in (100, 300)
+    )
+    for (x, y), a, b in zip(problems, few, many):
+        top = np.abs(moments(x, y)[3]).max() / 0.5
+        assert 1.01e-4 * top < a[0] < top
+        assert np.isclose(a[1], b[1], rtol=1e-3) and np.allclose(a[3], b[3], atol=0.02)
+
+
+def test_rounding_noise_is_no_variation():
+    x = np.column_stack([np.full(90, 0.3), 0.3 + 2.7e-16 * (np.arange(90) % 2), np.arange(90) * 1e-4, np.zeros(90)])
+    assert varies(x).tolist() == [False, False, True, False]
 
 
 def test_kalman_fill_recovers_a_line_and_keeps_observed_values():
@@ -83,8 +92,6 @@ def test_bootstrap_point_is_exact_and_interval_covers_it():
 
 
 def test_stacked_solve_of_many_splits_equals_one_split_at_a_time():
-    from tidecast.operators.elastic_net import cv_fit_many
-
     rng = np.random.default_rng(5)
     problems = []
     for width in (4, 7, 1, 7):
@@ -92,11 +99,9 @@ def test_stacked_solve_of_many_splits_equals_one_split_at_a_time():
         x[:, 0] = x[:, 0] + 0.95 * x[:, -1]
         y = x @ rng.normal(size=width) + 0.3 * rng.normal(size=60)
         problems.append(((x - x.mean(0)) / x.std(0, ddof=1), y))
-    # A tiny byte budget forces one split per chunk for half of the check.
-    for budget in (256 << 20, 1):
-        stacked = cv_fit_many(problems, 0.5, 10, 20, [np.random.default_rng(i) for i in range(4)], budget)
-        for i, (x, y) in enumerate(problems):
-            lam, mse, b0, beta, _, _ = cv_fit(x, y, 0.5, 10, 20, np.random.default_rng(i))
-            got = stacked[i]
-            assert np.isclose(got[0], lam) and np.isclose(got[1], mse, rtol=1e-5)
-            assert np.isclose(got[2], b0, atol=1e-5) and np.allclose(got[3], beta, atol=1e-5)
+    # A tiny byte budget forces one split per chunk.
+    together, alone = (
+        cv_fit_many(problems, 0.5, 10, 100, [np.random.default_rng(i) for i in range(4)], budget, 1e-14) for budget in (256 << 20, 1)
+    )
+    for a, b in zip(together, alone):
+        assert np.allclose(a[:3], b[:3], atol=1e-5) and np.allclose(a[3], b[3], atol=1e-5)

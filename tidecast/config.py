@@ -114,10 +114,14 @@ CALENDAR_COLUMNS: tuple[str, ...] = ("dow_sin", "dow_cos", "month_sin", "month_c
 
 @dataclass(frozen=True)
 class GPParams:
-    """Sparse Gaussian-process settings shared by both feature sets."""
+    """Sparse Gaussian-process settings shared by both feature sets.
+
+    The search ends by itself once its step is small; ``n_iterations`` only
+    guards against a search that never settles.
+    """
 
     n_inducing: int = 100
-    n_iterations: int = 20
+    n_iterations: int = 1000
     init_outputscale: float = 2.0
     seed: int = 0
 
@@ -141,7 +145,7 @@ class BacktestParams:
     test_rows: int = 10
     alpha: float = 0.5
     n_folds: int = 10
-    n_lambdas: int = 20
+    n_lambdas: int = 100
     seed: int = 123
     block: int = 50
     rolling_window: int = 7

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidecast.config import DEFAULT_CALENDAR, BlendParams, Calendar
 
@@ -99,6 +99,29 @@ def baseline_mean(anchors: DataFrame, y_daily: DataFrame, cal: Calendar = DEFAUL
     )
 
 
+def known_mean(anchors: DataFrame, y_daily: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """``series_id, anchor, known_mean``: the mean of what is known of the outcome on each anchor day.
+
+    Outcomes count up to ``outcome_lag`` days before the anchor.  A series
+    without any by then gets the mean over all series, and 0 if there is none.
+    """
+    asked = anchors.select("series_id", "anchor", F.date_sub("anchor", cal.outcome_lag).alias("date"))
+    days = asked.select("date").distinct()
+    known = y_daily.filter(F.col("y").isNotNull())
+    # Both running means have at most one row per calendar day in a window.
+    everywhere = known.groupBy("date").agg(F.sum("y").alias("total"), F.count("y").alias("n"))
+    so_far = Window.orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
+    everywhere = everywhere.unionByName(days, allowMissingColumns=True).select(
+        "date", (F.sum("total").over(so_far) / F.sum("n").over(so_far)).alias("overall")
+    ).distinct()
+    own_so_far = Window.partitionBy("series_id").orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
+    own = known.select("series_id", "date", "y").unionByName(asked, allowMissingColumns=True)
+    own = own.withColumn("own", F.avg("y").over(own_so_far)).filter(F.col("anchor").isNotNull())
+    return own.join(everywhere, "date", "left").select(
+        "series_id", "anchor", F.coalesce("own", "overall", F.lit(0.0)).alias("known_mean")
+    )
+
+
 def training_targets(anchors: DataFrame, y_daily: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Wide targets ``target_day_1..target_day_H`` per series and anchor.
 
