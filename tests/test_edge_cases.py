@@ -152,3 +152,15 @@ def test_name_cleaning_and_numbering(spark):
     df = spark.createDataFrame([("S", "Beds (G&A) %"), ("S", "beds g&a %"), ("S", "calls-111 total")], "series_id string, metric_name string")
     out = {r["original_name"]: r["new_name"] for r in preprocess.name_mapping(df).collect()}
     assert out == {"Beds (G&A) %": "beds_ga_pct", "beds g&a %": "beds_ga_pct_2", "calls-111 total": "calls__total"}
+
+
+def test_a_file_with_a_header_only_has_a_row_without_cells(spark):
+    from tidecast.operators.submissions import numeric_cells
+
+    # Made-up uploads: one header alone, one with a bad cell.
+    files = spark.createDataFrame(
+        [(1, 7, "mse_summary.csv", "forecast_id,mse_1_5,mse_6_10"), (2, 8, "mse_summary.csv", "forecast_id,mse_1_5,mse_6_10\n1,x,2\n")],
+        "file_id long, submission_id long, file_name string, content string",
+    )
+    found = {r["submission_id"]: (r["n_cells"], r["n_bad_format"], r["passed"]) for r in numeric_cells(files).collect()}
+    assert found == {7: (0, 0, True), 8: (3, 1, False)}

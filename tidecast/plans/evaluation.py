@@ -9,6 +9,7 @@ from tidecast.functions.numeric import band_of
 from tidecast.operators import ensemble, lookups, scoring
 from tidecast.operators.anchors import sample_anchors
 from tidecast.operators.daily import daily_outcome
+from tidecast.operators.anchors import assessment_anchors
 from tidecast.operators.forecasts import in_anchor_range, latest_runs, with_actuals
 from tidecast.plans.common import load_log, with_log
 from tidecast.sources.tables import read_forecasts
@@ -131,31 +132,30 @@ def blend_weight_sweep(spark: SparkSession, folder: str, model: str = GP_INFORME
     return per_w.withColumn("best", F.row_number().over(order) == 1).select("series_id", "weight", "mse", "n", "best")
 
 
-def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Band MSE of every stored model, their equal mix and three baselines over the assessment anchors."""
-    log = load_log(spark, folder)
-    y = daily_outcome(log)
+def stored_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Assessment forecasts of every stored model and of the equal mix: ``candidate, series_id, anchor, h, yhat``."""
     latest = in_anchor_range(latest_runs(read_forecasts(spark, folder)), CAL.first_assessment_anchor, CAL.last_assessment_anchor)
-    series = latest_runs(read_forecasts(spark, folder)).select("series_id").distinct()
-    from tidecast.operators.anchors import assessment_anchors
+    stored = latest.select(F.col("model").alias("candidate"), "series_id", "anchor", "h", "yhat")
+    halves = latest.select("series_id").distinct().select(
+        "series_id", F.explode(F.array(F.lit("1_5"), F.lit("6_10"))).alias("band")
+    ).select("series_id", "band", F.explode(F.array(F.lit(GP_CALENDAR), F.lit(GP_INFORMED))).alias("model"), F.lit(0.5).alias("weight"))
+    mix = ensemble.weighted_ensemble(latest, halves, GP_CALENDAR, GP_INFORMED)
+    return stored.unionByName(mix.select(F.lit("equal_mix").alias("candidate"), "series_id", "anchor", "h", "yhat"))
+
 
+def baseline_candidates(series: DataFrame, y: DataFrame) -> DataFrame:
+    """Assessment forecasts of the three baselines for the given series, in the same columns."""
     anchors = assessment_anchors(series, CAL)
-    stored = latest.select(F.col("model").alias("candidate"), "series_id", "anchor", "h", "yhat")
-    mix = ensemble.weighted_ensemble(
-        latest,
-        series.select("series_id", F.explode(F.array(F.lit("1_5"), F.lit("6_10"))).alias("band")).select(
-            "series_id", "band", F.explode(F.array(
-                F.struct(F.lit(GP_CALENDAR).alias("model"), F.lit(0.5).alias("weight")),
-                F.struct(F.lit(GP_INFORMED).alias("model"), F.lit(0.5).alias("weight")),
-            )).alias("w")
-        ).select("series_id", "band", "w.model", "w.weight"),
-        GP_CALENDAR,
-        GP_INFORMED,
-    ).select(F.lit("equal_mix").alias("candidate"), "series_id", "anchor", "h", "yhat")
-    naive = lookups.seasonal_naive(anchors, y, CAL).select(F.lit("seasonal_naive").alias("candidate"), "series_id", "anchor", "h", "yhat")
-    last = lookups.baseline_last(anchors, y, CAL).select(F.lit("last_value").alias("candidate"), "series_id", "anchor", "h", "yhat")
-    mean = lookups.baseline_mean(anchors, y, CAL).select(F.lit("train_mean").alias("candidate"), "series_id", "anchor", "h", "yhat")
-    everything = stored.unionByName(mix).unionByName(naive).unionByName(last).unionByName(mean)
+    makers = {"seasonal_naive": lookups.seasonal_naive, "last_value": lookups.baseline_last, "train_mean": lookups.baseline_mean}
+    made = [make(anchors, y, CAL).select(F.lit(name).alias("candidate"), "series_id", "anchor", "h", "yhat") for name, make in makers.items()]
+    return made[0].unionByName(made[1]).unionByName(made[2])
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Band MSE of every stored model, their equal mix and three baselines over the assessment anchors."""
+    y = daily_outcome(load_log(spark, folder))
+    series = latest_runs(read_forecasts(spark, folder)).select("series_id").distinct()
+    everything = stored_candidates(spark, folder).unionByName(baseline_candidates(series, y))
     paired = lookups.lookup_outcome(everything.withColumn("target_date", F.date_add("anchor", F.col("h"))), y, out="actual")
     table = scoring.band_mse_wide(paired, ["series_id", "candidate"])
     rank = F.dense_rank().over(Window.partitionBy("series_id").orderBy(F.col("mse_6_10").asc_nulls_last()))
