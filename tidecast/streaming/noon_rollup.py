@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidecast.functions.names import sensor_key
 from tidecast.functions.timefns import noon_day
 from tidecast.session import work_path
-from tidecast.sources.stage import input_identity, path_exists, remove_own_folder
+from tidecast.sources.stage import path_exists, remove_own_folder
 from tidecast.streaming.common import raw_log_stream, type_batch
 
 
@@ -81,8 +81,8 @@ def run_noon_rollup(spark: SparkSession, folder: str, root: str, lateness_days:
 
 
 def stream_noon_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sensor medians built by the stream; rerunning resumes from the stored checkpoint."""
-    key = hashlib.sha1(input_identity(spark, folder).encode()).hexdigest()[:16]
+    """Daily sensor medians built by the stream; a rerun resumes from the folder's checkpoint and reads new files only."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
     out = run_noon_rollup(spark, folder, work_path(spark, "stream_rollup", key))
     return out.select("series_id", "sensor", "date", "value")
 
