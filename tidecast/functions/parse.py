@@ -41,10 +41,3 @@ def is_placeholder_text(text: Column) -> Column:
 def is_placeholder(value: Column) -> Column:
     """True for the -9999 placeholder, false for NULL and every other value."""
     return value.eqNullSafe(F.lit(PLACEHOLDER))
-
-
-def mask_invalid(value: Column) -> Column:
-    """NULL for placeholder, NaN or infinite cells; the value otherwise."""
-    return F.when(
-        ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))) & (value != F.lit(PLACEHOLDER)), value
-    )

@@ -23,11 +23,6 @@ def noon_day(ts: Column, precision: str = "minute") -> Column:
     return F.to_date(ts + shift)
 
 
-def calendar_day(ts: Column) -> Column:
-    """The calendar date of a timestamp, with no noon shift."""
-    return F.to_date(ts)
-
-
 def calendar_encoding(day: Column) -> list[Column]:
     """Cyclic weekday and month encodings and a normalised year.
 

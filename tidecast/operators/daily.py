@@ -137,15 +137,3 @@ def daily_metric_means(log: DataFrame, precision: str = "second") -> DataFrame:
 def outcome_metrics(log: DataFrame) -> DataFrame:
     """Per series, the metric names that carry outcome rows."""
     return log.filter(F.col("variable_type") == "outcome").select("series_id", "metric_name").distinct()
-
-
-def predictor_means(log: DataFrame, precision: str = "second") -> DataFrame:
-    """Daily metric means of the predictors only (metrics that never carry the outcome)."""
-    means = daily_metric_means(log, precision)
-    return means.join(outcome_metrics(log), ["series_id", "metric_name"], "left_anti")
-
-
-def outcome_means(log: DataFrame, precision: str = "second") -> DataFrame:
-    """Daily metric means of the outcome metric only."""
-    means = daily_metric_means(log, precision)
-    return means.join(outcome_metrics(log), ["series_id", "metric_name"], "left_semi")

@@ -37,16 +37,3 @@ def with_actuals(forecasts: DataFrame, y_daily: DataFrame) -> DataFrame:
 
 def in_anchor_range(df: DataFrame, first, last) -> DataFrame:
     return df.filter(F.col("anchor").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-
-
-def wide_models(forecasts: DataFrame, models: dict[str, str]) -> DataFrame:
-    """One row per (series, anchor, h) with one yhat column per model.
-
-    ``models`` maps the output column to the model name.  A cell where a model
-    has no row is NULL; ``n_models`` counts the models that have a row.
-    """
-    cols = [F.max(F.when(F.col("model") == name, F.col("yhat"))).alias(col) for col, name in models.items()]
-    present = F.count(F.lit(1)).alias("n_models")
-    return forecasts.filter(F.col("model").isin(list(models.values()))).groupBy("series_id", "anchor", "h").agg(
-        *cols, present
-    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidecast.config import DEFAULT_CALENDAR, ELASTIC_NET, GP_CALENDAR, GP_INFORMED, BlendParams
-from tidecast.functions.numeric import band_of
 from tidecast.operators import ensemble, lookups, scoring
 from tidecast.operators.anchors import sample_anchors
 from tidecast.operators.daily import daily_outcome
