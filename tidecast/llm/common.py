@@ -63,17 +63,22 @@ def id_bucket(column: str) -> F.Column:
     return F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
 
 
-def id_map(ids: DataFrame, column: str) -> Broadcast:
-    """Bit map of fixed size (8 MB), whatever the number of ``ids``, that marks the bucket of each of them.
+def bit_map(buckets: DataFrame) -> Broadcast:
+    """Bit map of fixed size (8 MB), whatever the number of rows, that marks the buckets in the column ``b``.
 
     Dropping the rows in unmarked buckets before a join spares the shuffle of most rows that the join would drop; the
     join itself still decides.
     """
-    marks = ids.select(id_bucket(column).alias("b")).groupBy(F.shiftright("b", 5).alias("word"))
+    marks = buckets.groupBy(F.shiftright("b", 5).alias("word"))
     words = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(b & 31 AS INT))")).alias("bits")).toArrow()
     bits = np.zeros(MAP_BITS // 32, np.uint32)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return ids.sparkSession.sparkContext.broadcast(bits)
+    return buckets.sparkSession.sparkContext.broadcast(bits)
+
+
+def id_map(ids: DataFrame, column: str) -> Broadcast:
+    """Bit map of the buckets that hold one of the ``ids``."""
+    return bit_map(ids.select(id_bucket(column).alias("b")))
 
 
 def marked(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:

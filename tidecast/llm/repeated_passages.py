@@ -17,10 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import slices, store
+from tidecast.llm.common import MAP_BITS, bit_map, marked, slices, store
 from tidecast.llm.suffix_order import sort_suffixes
 
 # Bytes of an anchor: a power of two, so that its hash builds up by doubling.
@@ -28,6 +29,11 @@ ANCHOR = 32
 # Bytes of text that are searched for anchors at a time; longer documents are read in overlapping segments.
 SEGMENT = 1 << 19
 PLACE_BITS = 21
+# An anchor with more than one in COMMON of all repeated places is dealt over SALTS tasks.  No more than COMMON are so frequent.
+COMMON = 10_000
+SALTS = 64
+# A hash's bucket in the map of repeated anchors is its highest bits.
+MAP_SHIFT = 65 - MAP_BITS.bit_length()
 
 
 @dataclass(frozen=True)
@@ -67,8 +73,8 @@ def find_anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     return places[first], grams[places[first]].view(np.int64), starts[first], starts[last]
 
 
-def anchors_of(docs: DataFrame, params: PassageParams) -> DataFrame:
-    """``gram`` (hash), ``doc_id`` and ``place`` of every anchor of the corpus.
+def anchors_of(docs: DataFrame, params: PassageParams, wanted: Broadcast | None = None) -> DataFrame:
+    """``gram`` (hash), ``doc_id`` and ``place`` of every anchor of the corpus, or of those in the map ``wanted``.
 
     ``place`` holds the anchor's byte position times 65536, plus 256 times the number of bytes between the first string
     it represents and the anchor, plus that number for the last string.
@@ -83,7 +89,11 @@ def anchors_of(docs: DataFrame, params: PassageParams) -> DataFrame:
             shift = np.array([p[1] for p in parts]) - np.r_[0, ends[:-1]]
             packed = (places + shift[part]) * 65536 + (places - first) * 256 + (places - last)
             ids = np.array([p[0] for p in parts], np.int64)[part]
-            return pa.RecordBatch.from_arrays([pa.array(a) for a in (grams, ids, packed)], names=["gram", "doc_id", "place"])
+            columns = [grams, ids, packed]
+            if wanted is not None:
+                keep = marked(wanted.value, (grams.view(np.uint64) >> np.uint64(MAP_SHIFT)).astype(np.int64))
+                columns = [c[keep] for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "doc_id", "place"])
 
         parts, size = [], 0
         for batch in slices(batches):
@@ -220,9 +230,25 @@ def repeated_starts(contexts: DataFrame, params: PassageParams) -> DataFrame:
     return runs.where("mark IS NULL").select("doc_id", "first", "last").unionByName(marked.select("doc_id", "first", "last"))
 
 
+def repeated_anchors(docs: DataFrame, params: PassageParams) -> DataFrame:
+    """Every place of the anchors that occur more than once, with their number of places ``n``.
+
+    Anchors are counted first, which adds up within each task before the shuffle.  Then the places of the repeated ones
+    are found again and joined with the counts, so that those of a very common passage never meet in one task.
+    """
+    counts = store(anchors_of(docs, params).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.broadcast(counts.where(F.col("n") * COMMON > total).select("gram", F.lit(SALTS).cast("bigint").alias("salts")))
+    salts = F.coalesce("salts", F.lit(1).cast("bigint"))
+    salted = counts.join(common, "gram", "left").select("gram", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)).alias("salt"))
+    wanted = bit_map(counts.select(F.shiftrightunsigned("gram", MAP_SHIFT).alias("b")))
+    places = anchors_of(docs, params, wanted).join(common, "gram", "left").withColumn("salt", F.pmod(F.xxhash64("doc_id", "place"), salts))
+    return places.join(salted, ["gram", "salt"]).select("gram", "doc_id", "place", "n")
+
+
 def find_repeats(docs: DataFrame, params: PassageParams = PassageParams()) -> DataFrame:
     """``doc_id`` and ``runs`` (``first``, ``last`` start in bytes) of documents that hold repeated strings."""
-    anchors = anchors_of(docs, params).withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
+    anchors = repeated_anchors(docs, params)
     blocks = F.ceil(F.col("n") / params.sorted_together)
     block = F.when(blocks > 1, F.pmod(F.xxhash64("doc_id", "place"), blocks)).otherwise(-1)
     repeated = store(anchors.select("gram", "doc_id", "place", block.cast("bigint").alias("block")), "repeated-anchors")
