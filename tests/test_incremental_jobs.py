@@ -57,3 +57,14 @@ def test_a_stopped_release_is_replayed_without_doubling(spark, tmp_path, monkeyp
     assert store.log().count() == load_log(spark, folder).count()
     known = store.panel().where("value IS NOT NULL").select("series_id", "sensor", "date", "value")
     assert as_set(known) == medians(spark, folder)
+
+
+def test_stream_flags_days_past_the_lateness_bound(spark, tmp_path):
+    folder, root = f"{tmp_path}/in", f"{tmp_path}/state"
+    write_release(spark, f"{folder}/observations.parquet", dt.date(2025, 9, 1), 4, 10)
+    assert not noon_rollup.run_noon_rollup(spark, folder, root).where("closed").count()
+    write_release(spark, f"{folder}/late_observations.parquet", dt.date(2025, 10, 17), 2, 20)
+    table = noon_rollup.run_noon_rollup(spark, folder, root)
+    # The newest noon day is 19 October; 45 days before it is 4 September.
+    assert {r[0] for r in table.where("closed").select("date").collect()} == {dt.date(2025, 9, d) for d in (1, 2, 3)}
+    assert as_set(table.select("series_id", "sensor", "date", "value")) == medians(spark, folder)

@@ -2,14 +2,13 @@
 
 Every micro-batch is handled in ``foreachBatch``:
 
-1. its feature rows are added to a reading table partitioned by noon day,
-   tagged with the batch id (a replayed batch first drops its own rows, so a
-   restart after a stop never counts a row twice);
+1. its feature rows are written to a folder of their own, partitioned by noon
+   day; a replayed batch replaces that folder, so a restart after a stop never
+   counts a row twice, and earlier readings are never rewritten;
 2. the medians of the days the batch touched are recomputed from all
    readings of those days and written over those day partitions only;
-3. a day is marked closed once the latest reading time seen is more than the
-   allowed lateness past the day's end; a late row inside the bound reopens
-   nothing, it simply updates its day.
+3. a day is flagged closed once it lies more than the allowed lateness before
+   the newest day seen.  A row that arrives even later still updates its day.
 
 The stream's checkpoint records which files are done, so a restart resumes
 where it stopped.
@@ -18,6 +17,7 @@ where it stopped.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,44 +28,44 @@ from tidecast.sources.stage import path_exists, remove_own_folder
 from tidecast.streaming.common import raw_log_stream, type_batch
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+READINGS = "series_id string, sensor string, dt timestamp_ntz, value double, batch bigint, date date"
+# Tasks that write the readings of one day.
+WRITERS = 8
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, lateness_days: int) -> None:
+    """Add one micro-batch to the readings and bring the daily table up to date."""
     spark = batch.sparkSession
+    daily_path, own, staging = f"{root}/daily", f"{root}/readings/batch={batch_id}", f"{root}/staging/batch={batch_id}"
     rows = type_batch(batch).filter(F.col("variable_type") == "feature").select(
         "series_id", sensor_key(F.col("metric_name"), F.col("coverage")).alias("sensor"), "dt", "value",
-        noon_day(F.col("dt")).alias("date"), F.lit(batch_id).alias("batch_id"),
+        noon_day(F.col("dt")).alias("date"),
     )
-    staging = f"{root}/staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(f"{staging}/new")
-    rows = spark.read.parquet(f"{staging}/new")
+    spread = rows.repartition("date", F.pmod(F.xxhash64("series_id", "sensor"), F.lit(WRITERS)))
+    spread.write.mode("overwrite").partitionBy("date").parquet(own)
+    readings = spark.read.schema(READINGS).parquet(f"{root}/readings")
     # The touched days of one batch are bounded by the calendar span.
-    days = [r["date"] for r in rows.select("date").distinct().collect()]
-    readings_path, daily_path = f"{root}/readings", f"{root}/daily"
-    if days:
-        day_filter = F.col("date").isin(days)
-        if path_exists(spark, readings_path):
-            old = spark.read.parquet(readings_path).filter(day_filter & (F.col("batch_id") != batch_id))
-            merged = old.unionByName(rows)
-        else:
-            merged = rows
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        merged = spark.read.parquet(f"{staging}/merged")
-        _overwrite_days(merged, readings_path)
-        per_instant = merged.groupBy("series_id", "sensor", "date", "dt").agg(F.avg("value").alias("value"))
-        daily = per_instant.groupBy("series_id", "sensor", "date").agg(F.median("value").alias("value"))
-        _overwrite_days(daily, daily_path)
+    days = [r["date"] for r in readings.filter(F.col("batch") == batch_id).select("date").distinct().collect()]
+    if not days:
+        return
+    per_instant = readings.filter(F.col("date").isin(days)).groupBy("series_id", "sensor", "date", "dt").agg(F.avg("value").alias("value"))
+    changed = per_instant.groupBy("series_id", "sensor", "date").agg(F.median("value").alias("value"))
+    newest = max(days)
+    if path_exists(spark, daily_path):
+        stored = spark.read.parquet(daily_path)
+        newest = max(newest, stored.agg(F.max("date")).first()[0])
+        closing = ~F.col("closed") & (F.col("date") < newest - timedelta(days=lateness_days)) & ~F.col("date").isin(days)
+        changed = changed.unionByName(stored.filter(closing).drop("closed"))
+    closed = F.col("date") < F.lit(newest - timedelta(days=lateness_days))
+    changed.withColumn("closed", closed).write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "date"
+    ).parquet(daily_path)
     remove_own_folder(spark, staging)
 
 
 def run_noon_rollup(spark: SparkSession, folder: str, root: str, lateness_days: int = 45) -> DataFrame:
-    """Run the stream over every release file now present, then return the daily table.
-
-    ``closed`` is true for days that end more than ``lateness_days`` before
-    the latest reading seen.
-    """
+    """Run the stream over every release file now present, then return the daily table with its flag ``closed``."""
     stream = raw_log_stream(spark, folder)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, root, lateness_days))
@@ -74,15 +74,11 @@ def run_noon_rollup(spark: SparkSession, folder: str, root: str, lateness_days:
         .start()
     )
     query.awaitTermination()
-    daily = spark.read.parquet(f"{root}/daily")
-    latest = spark.read.parquet(f"{root}/readings").agg(F.max("dt")).first()[0]
-    bound = F.date_sub(F.to_date(F.lit(latest)), lateness_days)
-    return daily.withColumn("closed", F.col("date") < bound)
+    return spark.read.parquet(f"{root}/daily")
 
 
 def stream_noon_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sensor medians built by the stream; a rerun resumes from the folder's checkpoint and reads new files only."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    out = run_noon_rollup(spark, folder, work_path(spark, "stream_rollup", key))
+    out = run_noon_rollup(spark, folder, work_path(spark, "noon_rollup", key))
     return out.select("series_id", "sensor", "date", "value")
-
