@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 
 from tidecast.operators.elastic_net import cv_fit_many, moments, varies
 from tidecast.operators.gp_math import exact_gp_mean, fit_sparse_gp, predict_mean
 from tidecast.operators.kalman import smooth_fill
-from tidecast.operators.resampling import bootstrap_quantiles
+from tidecast.operators.resampling import bootstrap_quantiles, weekly_bootstrap
 
 
 def test_sparse_gp_with_all_rows_as_inducing_points_equals_exact_gp():
@@ -105,3 +107,12 @@ def test_stacked_solve_of_many_splits_equals_one_split_at_a_time():
     )
     for a, b in zip(together, alone):
         assert np.allclose(a[:3], b[:3], atol=1e-5) and np.allclose(a[3], b[3], atol=1e-5)
+
+
+def test_bootstrap_bounds_hardly_depend_on_the_seed():
+    values = np.random.default_rng(5).gamma(2.0, size=25)
+    allowed = 0.1 * values.std(ddof=1) / np.sqrt(len(values))
+    _, lo, hi = bootstrap_quantiles(values, 400_000, np.random.default_rng(99))
+    default = inspect.signature(weekly_bootstrap).parameters["replicates"].default
+    bounds = np.array([bootstrap_quantiles(values, default, np.random.default_rng(seed))[1:] for seed in range(100)])
+    assert (np.abs(bounds - [lo, hi]) < allowed).mean() >= 0.99

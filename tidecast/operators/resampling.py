@@ -30,7 +30,7 @@ def bootstrap_quantiles(values: np.ndarray, replicates: int, rng: np.random.Gene
     return float(values.mean()), float(np.percentile(means, tail)), float(np.percentile(means, 100 - tail))
 
 
-def weekly_bootstrap(weekly: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
+def weekly_bootstrap(weekly: DataFrame, replicates: int = 20_000, seed: int = 0) -> DataFrame:
     """``series_id, point, lo, hi, n_weeks`` from ``series_id, week, wmean`` rows."""
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -247,7 +247,7 @@ def bootstrap_interval(
     folder: str,
     model_a: str = GP_INFORMED,
     model_b: str = ELASTIC_NET,
-    replicates: int = 2000,
+    replicates: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """Block-bootstrap 95% interval of the mean loss difference, resampling whole weeks.
