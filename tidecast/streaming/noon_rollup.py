@@ -2,7 +2,7 @@
 
 Every micro-batch is handled in ``foreachBatch``:
 
-1. its feature rows are written to a folder of their own, partitioned by noon
+1. its feature rows are written to a folder of their own, sorted by noon
    day; a replayed batch replaces that folder, so a restart after a stop never
    counts a row twice, and earlier readings are never rewritten;
 2. the medians of the days the batch touched are recomputed from all
@@ -29,8 +29,6 @@ from tidecast.streaming.common import raw_log_stream, type_batch
 
 
 READINGS = "series_id string, sensor string, dt timestamp_ntz, value double, batch bigint, date date"
-# Tasks that write the readings of one day.
-WRITERS = 8
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, lateness_days: int) -> None:
@@ -41,8 +39,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, lateness_days: int
         "series_id", sensor_key(F.col("metric_name"), F.col("coverage")).alias("sensor"), "dt", "value",
         noon_day(F.col("dt")).alias("date"),
     )
-    spread = rows.repartition("date", F.pmod(F.xxhash64("series_id", "sensor"), F.lit(WRITERS)))
-    spread.write.mode("overwrite").partitionBy("date").parquet(own)
+    # Sorted files let later batches skip the days they don't touch, without a folder for each day.
+    rows.sort("date", "series_id", "sensor").write.mode("overwrite").parquet(own)
     readings = spark.read.schema(READINGS).parquet(f"{root}/readings")
     # The touched days of one batch are bounded by the calendar span.
     days = [r["date"] for r in readings.filter(F.col("batch") == batch_id).select("date").distinct().collect()]
