@@ -116,6 +116,19 @@ def test_vector_groups_equal_brute_force(spark):
     assert [(r["n_links"], r["component_id"]) for r in found[160:]] == [(0, 160 + i) for i in range(6)]
 
 
+def test_most_links_are_found_when_a_third_of_the_vectors_are_near_copies(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3000, 64))
+    x[:1000] = x[0] + rng.normal(size=(1000, 64)) * rng.uniform(0.15, 0.21, (1000, 1))
+    x[1000:1400] = np.repeat(x[1000:1100], 4, axis=0) + rng.normal(size=(400, 64)) * 0.15
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = sorted(pivot_index.group_near_vectors(table).collect())
+    for part in (slice(0, 1000), slice(1000, 3000)):
+        assert sum(r["n_links"] for r in found[part]) >= 0.95 * linked[part].sum() > 0
+
+
 def test_fingerprints_of_edits_and_of_the_next_document(spark):
     rng = random.Random(7)
     texts = [" ".join(f"w{rng.randint(0, 4000)}" for _ in range(rng.randint(40, 300))) for _ in range(80)]

@@ -27,11 +27,14 @@ from tidecast.llm.components import connected_components, local_roots
 class PivotParams:
     """Least cosine of a link, number of pivots, how many describe a vector, and the shared ones a candidate needs.
 
-    The pivots are a sample of ``pivots`` vectors; every vector is indexed.
+    The pivots are up to ``pivots`` vectors out of the first ``sample`` by hash, with a cosine below ``apart`` to each
+    other; every vector is indexed.
     """
 
     cosine: float = 0.95
     pivots: int = 128
+    sample: int = 8192
+    apart: float = 0.8
     nearest: int = 6
     shared: int = 2
     block: int = 1024
@@ -45,12 +48,22 @@ def usable(column: str) -> F.Column:
 
 
 def choose_pivots(vectors: DataFrame, params: PivotParams) -> np.ndarray:
-    """Unit vectors of a sample of distinct vectors, chosen by hash; shorter ones are filled up with zeros."""
-    rows = vectors.orderBy(F.xxhash64("vector"), "vec_id").limit(params.pivots).collect()
-    out = np.zeros((len(rows), max((len(r["vector"]) for r in rows), default=1)))
+    """Unit vectors from a sample of distinct vectors, chosen by hash; shorter ones are filled up with zeros.
+
+    A vector close to a chosen one is passed over.  Otherwise a large group of near copies would hold many pivots, all
+    about equally close to its vectors, and which of them are the nearest would be left to chance.
+    """
+    rows = vectors.select("vector").orderBy(F.xxhash64("vector"), "vec_id").limit(params.sample).toArrow()["vector"].to_pylist()
+    units = np.zeros((len(rows), max(map(len, rows), default=1)))
     for i, row in enumerate(rows):
-        out[i, : len(row["vector"])] = row["vector"]
-    return out / np.linalg.norm(out, axis=1, keepdims=True)
+        units[i, : len(row)] = row
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    chosen, free = [], np.ones(len(units), bool)
+    while free.any() and len(chosen) < params.pivots:
+        chosen.append(int(free.argmax()))
+        free &= units @ units[chosen[-1]] < params.apart
+        free[chosen[-1]] = False
+    return units[chosen]
 
 
 def inverted_lists(vectors: DataFrame, pivots: np.ndarray, params: PivotParams) -> DataFrame:
