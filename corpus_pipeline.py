@@ -3,8 +3,8 @@
 Each stage takes the documents that its predecessor kept and returns documents with the same columns; the last returns
 the packed pieces.  ``run`` writes every stage's result to the shared folder and reads it again.
 
-Rows without an id, and rows that share their id with another row, can't be named in a group or a passage.  The stages
-that compare documents with each other pass them on as they are, equal ones once.
+Rows may lack an id or share it with another row.  The stages that compare documents with each other number such rows,
+so that every row takes part.
 """
 
 from __future__ import annotations
@@ -29,25 +29,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_of(F.col("text"), model)["score"] < model.params.cut)
 
 
-def split_by_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents with an id of their own, and all other rows, equal ones once."""
-    counts = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 OR _id IS NULL")
-    shared = store(counts.select("_id"), "shared-ids")
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(shared, same, "left_anti"), docs.join(shared, same, "left_semi").distinct()
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``doc_id``; the ids move to ``_given_id``.
+
+    Numbers keep the order of the ids, rows without one come last, and rows of one id stay in the order of the table.
+    Ids that are neither null nor repeated serve as numbers themselves, which spares sorting the texts.
+    """
+    given = docs.withColumn("_given_id", F.col("doc_id"))
+    if docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1 OR _id IS NULL").isEmpty():
+        return given
+    # The place in the table is part of the sort key, so that many rows of one id, or without any, are dealt over all tasks.
+    placed = given.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_place")
+    return store(placed.drop("_place").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of numbered rows, with their ids in place of the numbers."""
+    return rows.withColumn("doc_id", F.col("_given_id")).select(columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates: 80 % of the five-word shingles in common."""
-    named, others = split_by_id(docs)
-    kept = near_duplicates.group_near_duplicates(named).where("kept").select("doc_id")
-    return named.join(kept, "doc_id", "left_semi").unionByName(others)
+    rows = number_rows(docs)
+    kept = near_duplicates.group_near_duplicates(rows).where("kept").select("doc_id")
+    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes and more that an earlier document or passage holds already."""
-    named, others = split_by_id(docs)
-    return repeated_passages.remove_repeats(named).withColumn("n_chars", F.char_length("text").cast("bigint")).unionByName(others)
+    cut = repeated_passages.remove_repeats(number_rows(docs)).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return with_given_ids(cut, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -170,6 +170,22 @@ def test_pipeline_on_empty_texts_shared_ids_and_clashing_columns(spark, tmp_path
     assert not packed & {i for i in range(120) if i % 3 == 1}
 
 
+def test_rows_without_an_id_of_their_own_are_compared(spark, tmp_path):
+    rng = random.Random(10)
+    text = lambda n: " ".join(str(rng.randint(0, 10**6)) for _ in range(n))
+    copied, passage = text(200), text(40)
+    rows = [(None, copied + " end"), (7, copied), (7, copied + " other"), (None, copied), (1, text(50) + passage), (None, text(60) + passage)]
+    rows += [(1, passage + text(70)), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    key = lambda row: (str(row[0]), row[1] or "")
+    assert sorted(((r[0], r[1]) for r in kept.collect()), key=key) == sorted([rows[1], *rows[4:]], key=key)
+    cut = corpus_pipeline.cut_repeats(spark, kept, str(tmp_path)).collect()
+    assert sum(passage in (r["text"] or "") for r in cut) == 1
+    assert next(r["doc_id"] for r in cut if passage in (r["text"] or "")) == 1
+    assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in cut)
+
+
 def test_jobs_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
