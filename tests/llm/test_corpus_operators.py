@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tidecast.llm import jobs, lexicon_fingerprints, near_duplicates, page_text, pivot_index, repeated_passages, suffix_order
+from tidecast.llm import jobs, lexicon_fingerprints, near_duplicates, packing, page_text, pivot_index, repeated_passages, suffix_order
 from tidecast.llm.components import connected_components
 
 
@@ -186,6 +186,14 @@ def test_rows_without_an_id_of_their_own_are_compared(spark, tmp_path):
     assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in cut)
 
 
+def test_pieces_without_an_id_are_dealt_over_all_tasks(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(400)], "doc_id long, text string")
+    params = packing.PackingParams(pieces_per_task=50)
+    found = packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), params).collect()
+    shares = [r["sequence_id"] >> 32 for r in found]
+    assert len(found) == 400 and max(map(shares.count, shares)) < 100
+
+
 def test_jobs_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")

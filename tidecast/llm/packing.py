@@ -202,9 +202,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, params: PackingParams =
     sequence, without gaps).  Null and empty texts are one piece, the end token alone.  Equal rows are packed each on
     their own.  Tasks pack shares of the pieces, drawn by a hash and of bounded size, with sequences of their own.
     """
-    pieces = store(token_pieces(docs, tokenizer_path, params), "pieces")
+    made = token_pieces(docs, tokenizer_path, params)
+    # A number for each piece, since rows may lack an id or share it.
+    pieces = store(made.withColumn("number", F.monotonically_increasing_id()), "pieces")
     tasks = max(1, -(-pieces.count() // params.pieces_per_task))
-    share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(tasks)).alias("share")
+    share = F.pmod(F.xxhash64("number"), F.lit(tasks)).alias("share")
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
@@ -213,5 +215,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, params: PackingParams =
         rows = rows.drop_columns("share").append_column("sequence_id", pa.array([first + s for s, _ in placed], pa.int64()))
         return rows.append_column("offset", pa.array([o for _, o in placed], pa.int64()))
 
-    kinds = ", ".join(f"{c} bigint" for c in [*pieces.columns, "sequence_id", "offset"])
-    return pieces.select("*", share).groupBy("share").applyInArrow(run, kinds)
+    kinds = ", ".join(f"{c} bigint" for c in [*made.columns, "sequence_id", "offset"])
+    return pieces.select(*made.columns, share).groupBy("share").applyInArrow(run, kinds)
