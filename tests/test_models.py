@@ -6,7 +6,7 @@ import inspect
 
 import numpy as np
 
-from tidecast.operators.elastic_net import cv_fit_many, moments, varies
+from tidecast.operators.elastic_net import cv_fit_many, moments, settle, varies
 from tidecast.operators.gp_math import exact_gp_mean, fit_sparse_gp, predict_mean
 from tidecast.operators.kalman import smooth_fill
 from tidecast.operators.resampling import bootstrap_quantiles, weekly_bootstrap
@@ -40,7 +40,7 @@ def test_elastic_net_meets_its_optimality_conditions():
     beta[:3] = [2.0, -1.0, 0.5]
     y = 1 + x @ beta + 0.1 * rng.normal(size=90)
     xs = (x - x.mean(0)) / x.std(0, ddof=1)
-    lam, mse, b0, b = cv_fit_many([(xs, y)], 0.5, 10, 50, [np.random.default_rng(3)], precision=1e-16)[0]
+    lam, mse, b0, b = cv_fit_many([(xs, y)], 0.5, 10, 50, [np.random.default_rng(3)])[0]
     _, _, g, c = moments(xs, y)
     grad = c - g @ b
     active = b != 0
@@ -56,7 +56,7 @@ def test_chosen_penalty_lies_inside_the_path_and_more_penalties_change_little():
         x = rng.normal(size=(90, 12))
         problems.append(((x - x.mean(0)) / x.std(0, ddof=1), x[:, 0] - 0.5 * x[:, 1] + rng.normal(size=90)))
     few, many = (
-        cv_fit_many(problems, 0.5, 10, n, [np.random.default_rng(i) for i in range(6)], precision=1e-12) for n in (100, 300)
+        cv_fit_many(problems, 0.5, 10, n, [np.random.default_rng(i) for i in range(6)]) for n in (100, 300)
     )
     for (x, y), a, b in zip(problems, few, many):
         top = np.abs(moments(x, y)[3]).max() / 0.5
@@ -69,6 +69,26 @@ def test_rounding_noise_is_no_variation():
     assert varies(x).tolist() == [False, False, True, False]
 
 
+def test_a_slow_change_on_a_high_level_is_variation():
+    assert varies(1e6 + 0.001 * np.arange(90.0)[:, None]).tolist() == [True]
+
+
+def test_solver_settles_on_columns_that_are_almost_equal():
+    rng = np.random.default_rng(6)
+    walk = np.cumsum(rng.normal(size=(90, 1)), 0)
+    x = walk + 1e-4 * rng.normal(size=(90, 8))
+    x = (x - x.mean(0)) / x.std(0, ddof=1)
+    y = walk[:, 0] + rng.normal(size=90)
+    _, _, gram, cov = moments(x, y)
+    top = np.abs(cov).max() / 0.5
+    beta = np.zeros((1, 8))
+    for penalty in top * np.logspace(0, -4, 20):
+        assert settle(gram[None], cov[None], beta, np.array([penalty / 2]), np.array([penalty / 2])).all()
+        slope = cov - gram @ beta[0] - penalty / 2 * beta[0]
+        assert np.allclose(slope[beta[0] != 0], penalty / 2 * np.sign(beta[0][beta[0] != 0]), atol=1e-8 * top)
+        assert (np.abs(slope) <= penalty / 2 + 1e-8 * top).all()
+
+
 def test_kalman_fill_recovers_a_line_and_keeps_observed_values():
     truth = 3.0 + 0.5 * np.arange(200)
     y = truth.copy()
@@ -103,7 +123,7 @@ def test_stacked_solve_of_many_splits_equals_one_split_at_a_time():
         problems.append(((x - x.mean(0)) / x.std(0, ddof=1), y))
     # A tiny byte budget forces one split per chunk.
     together, alone = (
-        cv_fit_many(problems, 0.5, 10, 100, [np.random.default_rng(i) for i in range(4)], budget, 1e-14) for budget in (256 << 20, 1)
+        cv_fit_many(problems, 0.5, 10, 100, [np.random.default_rng(i) for i in range(4)], budget) for budget in (256 << 20, 1)
     )
     for a, b in zip(together, alone):
         assert np.allclose(a[:3], b[:3], atol=1e-5) and np.allclose(a[3], b[3], atol=1e-5)

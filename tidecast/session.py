@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -45,3 +45,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over at least four tasks a core, for groups that are small but take long to compute.
+
+    Adaptive execution would merge such partitions by their size and leave most cores idle; it keeps a number that is
+    given.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
