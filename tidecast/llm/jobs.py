@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidecast.llm import (
     compression_quality,
     lexicon_fingerprints,
+    merkle_manifest,
     near_duplicates,
     packing,
     page_text,
@@ -100,3 +101,17 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of an edited version, with their likeness and that to the next document."""
     return lexicon_fingerprints.fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str, levels: int = merkle_manifest.BLOCK_LEVELS) -> DataFrame:
+    """Merkle manifest of all documents by language, and a proof for each of them.
+
+    One document in seven is shown again with a changed ``n_chars``: its proof must fail, and all others must hold.
+    """
+    docs = read_table(spark, folder, "documents")
+    record = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col(c).cast("bigint") + 1 if c == "n_chars" else F.col(c) for c in record]
+    shown = F.when((fold(7) == 0) & F.col("n_chars").isNotNull(), merkle_manifest.record_digest(changed))
+    leaf = merkle_manifest.record_digest([F.col(c) for c in record])
+    records = docs.select(F.col("lang").alias("tree"), "doc_id", leaf.alias("leaf"), shown.alias("shown"))
+    return merkle_manifest.verify_records(records, levels)
