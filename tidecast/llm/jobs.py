@@ -15,6 +15,7 @@ from tidecast.llm import (
     lexicon_fingerprints,
     merkle_manifest,
     near_duplicates,
+    ngram_trie,
     packing,
     page_text,
     piece_lattice,
@@ -115,3 +116,17 @@ def manifest_proofs(spark: SparkSession, folder: str, levels: int = merkle_manif
     leaf = merkle_manifest.record_digest([F.col(c) for c in record])
     records = docs.select(F.col("lang").alias("tree"), "doc_id", leaf.alias("leaf"), shown.alias("shown"))
     return merkle_manifest.verify_records(records, levels)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model that learns from six of seven folds.
+
+    ``held_out`` marks the documents of the seventh fold, ``train_tokens`` is the size of what the model learned from.
+    """
+    chunks = ngram_trie.read_chunks(read_table(spark, folder, "documents"), fold(7) != 2)
+    model = ngram_trie.fit_language_model(chunks)
+    scored = ngram_trie.score_chunks(chunks, model)
+    return scored.select(
+        "doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
