@@ -352,7 +352,7 @@ class LanguageModel:
     texts: int
 
 
-def fit_language_model(chunks: DataFrame, order: int = 3) -> LanguageModel:
+def fit_language_model(chunks: DataFrame, order: int = 2) -> LanguageModel:
     """Count the n-grams of the texts marked ``learn`` and store the levels of their trie, ``parts`` for each order."""
     total = chunks.select(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n")).agg(F.sum("n")).head()[0] or 0
     parts = 1 + total // PART_TOKENS
@@ -380,7 +380,7 @@ def fit_language_model(chunks: DataFrame, order: int = 3) -> LanguageModel:
     return LanguageModel(levels, order, parts, words[0] or 0, words[1] or 0, learned or 0)
 
 
-def score_chunks(chunks: DataFrame, model: LanguageModel, prior: float = 100.0) -> DataFrame:
+def score_chunks(chunks: DataFrame, model: LanguageModel, prior: float = 200.0) -> DataFrame:
     """Score every text: ``doc_id, learned, n_tokens, n_known, base_score, score``, one row per text.
 
     ``base_score`` is the log10 probability by single words with one added to each count, ``score`` that of the model;
