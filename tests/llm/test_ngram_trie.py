@@ -61,6 +61,9 @@ def test_scores_equal_the_formula(spark, monkeypatch, order):
     assert got.keys() == want.keys() and model.parts > 1
     for i in want:
         assert got[i] == pytest.approx(want[i], rel=1e-12)
+    others = ngram_trie.read_chunks(docs.where("doc_id > 2"), F.lit(False))
+    for row in ngram_trie.score_chunks(others, model, 5.0).collect():
+        assert tuple(row)[2:] == pytest.approx(want[row[0]], rel=1e-12)
 
 
 def test_held_out_documents_teach_nothing(spark, tmp_path):

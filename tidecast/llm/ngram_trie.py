@@ -6,7 +6,8 @@ monotone pointers to where the successors of each context start, the successors
 differ within their context, and one byte for the joint probability of each n-gram.  A level is one flat buffer without
 anything to parse, so it can be memory-mapped as it is.
 
-To score, a chunk asks every part for its distinct n-grams and puts the answers together.  The probability of a word is
+To score, a chunk asks every part for its distinct n-grams and puts the answers together.  The texts that a model was
+fitted with have sent theirs already, and are answered as soon as the level is built.  The probability of a word is
 interpolated from order to order: ``p(w | context) = (P(context, w) + m p(w | shorter context)) / (P(context) + m)``.
 The lowest order adds one to every count and keeps as much for unknown words, so probabilities sum to one at most.
 """
@@ -179,14 +180,14 @@ class Level:
         self.contexts = EliasFano(int(header[0]), int(header[1]), *self.parts[1:3])
         self.pointers = EliasFano(int(pointer_header[0]), int(pointer_header[1]), *self.parts[4:6])
         self.successors = self.parts[6].view(np.uint32)
-        self.values = self.parts[7].view(np.uint8 if len(self.parts[7]) == len(self.successors) else np.uint64)
+        self.values = self.parts[7].view(np.uint64 if self.parts[8][0] else np.uint8)
 
     @staticmethod
-    def encode(contexts: np.ndarray, successors: np.ndarray, values: np.ndarray) -> bytes:
-        """The level of n-grams that are sorted by context and successor."""
+    def encode(contexts: np.ndarray, successors: np.ndarray, values: np.ndarray, exact: bool = False) -> bytes:
+        """The level of n-grams that are sorted by context and successor; ``exact`` values have eight bytes, others one."""
         starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]][: len(contexts)])
         pointers = np.r_[starts, len(contexts)].astype(np.uint64)
-        parts = [*EliasFano.encode(contexts[starts]), *EliasFano.encode(pointers), successors, values]
+        parts = [*EliasFano.encode(contexts[starts]), *EliasFano.encode(pointers), successors, values, np.array([exact])]
         raw = [part.tobytes() for part in parts]
         return b"".join(len(r).to_bytes(8, "little") + r + bytes(-len(r) % 8) for r in raw)
 
@@ -253,19 +254,16 @@ class Grams:
         learn = np.repeat(self.chunk.learn, self.chunk.sizes)
         return np.bincount(self.which[learn], minlength=len(self.order))[self.order].astype(np.uint32)
 
-    def rows(self, counts: np.ndarray | None = None) -> Iterator[dict]:
+    def rows(self) -> Iterator[dict]:
         """One row for each part: contexts once, the number of their successors, the successors and their counts."""
+        counts = self.counts()
         for part, start, end in zip(self.parts, self.starts, np.r_[self.starts[1:], len(self.order)], strict=True):
-            keep = slice(start, end) if counts is None else start + np.flatnonzero(counts[start:end])
-            contexts = self.contexts[keep]
-            first = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]][: len(contexts)])
-            if len(first):
-                yield {
-                    "part": int(part), "contexts": contexts[first].tobytes(),
-                    "widths": np.diff(np.r_[first, len(contexts)]).astype(np.uint32).tobytes(),
-                    "successors": self.successors[keep].tobytes(),
-                    "counts": b"" if counts is None else counts[keep].tobytes(),
-                }
+            contexts = self.contexts[start:end]
+            first = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+            yield {
+                "part": int(part), "contexts": contexts[first].tobytes(), "widths": narrow(np.diff(np.r_[first, len(contexts)])),
+                "successors": self.successors[start:end].tobytes(), "counts": narrow(counts[start:end]),
+            }
 
     def per_token(self, answers: dict[int, bytes], kind) -> np.ndarray:
         """The answers of all parts, as the value of the n-gram that ends at each token."""
@@ -281,11 +279,20 @@ GRAM_SCHEMA = pa.schema(
 )
 
 
-def read_grams(table: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
-    contexts, widths, successors = (
-        np.frombuffer(table[c][row].as_py(), kind) for c, kind in (("contexts", np.uint64), ("widths", np.uint32), ("successors", np.uint32))
-    )
-    return np.repeat(contexts, widths), successors
+def narrow(numbers: np.ndarray) -> bytes:
+    """Numbers from 0, in as few bytes each as the largest of them needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def widen(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
+
+
+def read_grams(table: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, successor and count of each n-gram in a row."""
+    contexts, widths, successors, counts = (table[c][row].as_py() for c in ("contexts", "widths", "successors", "counts"))
+    contexts, successors = np.frombuffer(contexts, np.uint64), np.frombuffer(successors, np.uint32)
+    return np.repeat(contexts, widen(widths, len(contexts))), successors, widen(counts, len(successors))
 
 
 def read_chunks(docs: DataFrame, learn: Column) -> DataFrame:
@@ -325,24 +332,22 @@ def read_chunks(docs: DataFrame, learn: Column) -> DataFrame:
     return store(rows.mapInArrow(run, schema), "text-chunks")
 
 
-def gram_rows(chunks: DataFrame, order: int, parts: int, to_learn: bool) -> DataFrame:
-    """The distinct n-grams of every chunk, a row for each part: with counts to learn from, or all of them to look up."""
+def gram_rows(chunks: DataFrame, order: int, parts: int) -> DataFrame:
+    """The distinct n-grams of every chunk, a row for each part, with their counts in the texts to learn from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk = Chunk.read({c: batch.column(c)[i] for c in batch.schema.names})
                 for n, grams in enumerate(chunk.grams(order, parts), 1):
                     own = {"n": n, "chunk": batch.column("chunk")[i].as_py()}
-                    rows = [own | row for row in grams.rows(grams.counts() if to_learn else None)]
-                    if rows:
-                        yield pa.RecordBatch.from_pylist(rows, GRAM_SCHEMA)
+                    yield pa.RecordBatch.from_pylist([own | row for row in grams.rows()], GRAM_SCHEMA)
 
     return chunks.select("chunk", "learn", "sizes", "words", "tokens").mapInArrow(run, GRAM_ROWS)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored levels of a trie, and what they were learned from."""
+    """The stored levels of a trie, what they were learned from, and their answers to the chunks that taught them."""
 
     levels: DataFrame
     order: int
@@ -350,6 +355,28 @@ class LanguageModel:
     tokens: int
     vocabulary: int
     texts: int
+    chunks: DataFrame
+    answers: DataFrame
+
+
+def answer_rows(asked: pa.Table, level: Level) -> pa.Table:
+    """The values of the n-grams that each chunk asks for."""
+    found = [level.look_up(*read_grams(asked, i)[:2]).tobytes() for i in range(len(asked))]
+    return pa.table([asked["n"], asked["part"], asked["chunk"], pa.array(found, pa.binary())], names=["n", "part", "chunk", "data"])
+
+
+def build_level(table: pa.Table) -> tuple[bytes, int, int]:
+    """The level of one part, with the number of its n-grams and the sum of their counts."""
+    contexts, successors, counts = map(np.concatenate, zip(*(read_grams(table, i) for i in range(len(table))), strict=True))
+    learned = np.flatnonzero(counts)
+    learned = learned[np.lexsort((successors[learned], contexts[learned]))]
+    contexts, successors, counts = contexts[learned], successors[learned], counts[learned]
+    new = (contexts[1:] != contexts[:-1]) | (successors[1:] != successors[:-1])
+    first = np.flatnonzero(np.r_[True, new][: len(contexts)])
+    sums = np.add.reduceat(counts, first) if len(first) else counts
+    exact = table["n"][0].as_py() == 1
+    values = sums.astype(np.uint64) if exact else (np.searchsorted(CODES, sums, "right") - 1).astype(np.uint8)
+    return Level.encode(contexts[first], successors[first], values, exact), len(first), int(sums.sum())
 
 
 def fit_language_model(chunks: DataFrame, order: int = 2) -> LanguageModel:
@@ -358,26 +385,28 @@ def fit_language_model(chunks: DataFrame, order: int = 2) -> LanguageModel:
     parts = 1 + total // PART_TOKENS
 
     def build(table: pa.Table) -> pa.Table:
-        grams = [read_grams(table, i) for i in range(len(table))]
-        contexts, successors = (np.concatenate([g[i] for g in grams]) for i in (0, 1))
-        counts = np.concatenate([np.frombuffer(table["counts"][i].as_py(), np.uint32) for i in range(len(table))])
-        order_ = np.lexsort((successors, contexts))
-        contexts, successors, counts = contexts[order_], successors[order_], counts[order_].astype(np.uint64)
-        first = np.flatnonzero(np.r_[True, (contexts[1:] != contexts[:-1]) | (successors[1:] != successors[:-1])])
-        sums = np.add.reduceat(counts, first)
-        exact = table["n"][0].as_py() == 1
-        values = sums if exact else (np.searchsorted(CODES, sums, "right") - 1).astype(np.uint8)
-        level = Level.encode(contexts[first], successors[first], values)
-        return pa.table(
-            [table["n"][:1], table["part"][:1], pa.array([len(first)]), pa.array([int(sums.sum())]), pa.array([level], pa.binary())],
-            names=["n", "part", "distinct", "total", "level"],
-        )
-
-    counted = gram_rows(chunks, order, parts, True).groupBy("n", "part")
-    levels = store(counted.applyInArrow(build, "n int, part int, distinct bigint, total bigint, level binary"), "trie-levels")
+        level, distinct, count = build_level(table)
+        own = pa.table([table["n"][:1], table["part"][:1], pa.array([level], pa.binary()), pa.array([distinct]), pa.array([count])],
+                       names=["n", "part", "data", "distinct", "total"])
+        both = pa.concat_tables([own, answer_rows(table, Level(level))], promote_options="default")
+        return both.select(["n", "part", "chunk", "data", "distinct", "total"])
+
+    schema = "n int, part int, chunk bigint, data binary, distinct bigint, total bigint"
+    built = store(gram_rows(chunks, order, parts).groupBy("n", "part").applyInArrow(build, schema), "ngram-trie")
+    levels, answers = built.where("chunk IS NULL"), built.where("chunk IS NOT NULL").select("n", "part", "chunk", "data")
     words = levels.where("n = 1").agg(F.sum("total"), F.sum("distinct")).head()
     learned = chunks.select(F.size(F.filter("learn", lambda x: x)).alias("n")).agg(F.sum("n")).head()[0]
-    return LanguageModel(levels, order, parts, words[0] or 0, words[1] or 0, learned or 0)
+    return LanguageModel(levels, order, parts, words[0] or 0, words[1] or 0, learned or 0, chunks, answers)
+
+
+def look_up(chunks: DataFrame, model: LanguageModel) -> DataFrame:
+    """The answers of a model to the n-grams of other texts."""
+    def answer(asked: pa.Table, levels: pa.Table) -> pa.Table:
+        nothing = Level.encode(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint8), asked["n"][0].as_py() == 1) if len(asked) else b""
+        return answer_rows(asked, Level(levels["data"][0].as_py() if len(levels) else nothing))
+
+    asked = gram_rows(chunks, model.order, model.parts).groupBy("n", "part")
+    return asked.cogroup(model.levels.groupBy("n", "part")).applyInArrow(answer, "n int, part int, chunk bigint, data binary")
 
 
 def score_chunks(chunks: DataFrame, model: LanguageModel, prior: float = 200.0) -> DataFrame:
@@ -387,23 +416,12 @@ def score_chunks(chunks: DataFrame, model: LanguageModel, prior: float = 200.0)
     ``prior`` is the weight of the shorter context, as a count.
     """
     order, parts, tokens, vocabulary, texts = model.order, model.parts, model.tokens, model.vocabulary, model.texts
-
-    def answer(asked: pa.Table, levels: pa.Table) -> pa.Table:
-        level = Level(levels["level"][0].as_py()) if len(levels) else None
-        found = []
-        for i in range(len(asked)):
-            contexts, successors = read_grams(asked, i)
-            values = level.look_up(contexts, successors) if level else np.zeros(len(contexts), np.uint64 if asked["n"][0].as_py() == 1 else np.uint8)
-            found.append(values.tobytes())
-        return pa.table([asked["n"], asked["part"], asked["chunk"], pa.array(found, pa.binary())], names=["n", "part", "chunk", "found"])
-
-    asked = gram_rows(chunks, order, parts, False).groupBy("n", "part").cogroup(model.levels.groupBy("n", "part"))
-    answers = asked.applyInArrow(answer, "n int, part int, chunk bigint, found binary")
+    answers = model.answers if chunks is model.chunks else look_up(chunks, model)
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk.read({c: own[c][0] for c in own.column_names})
         by_order = {n: {} for n in range(1, order + 1)}
-        for n, part, found in zip(*(answers[c].to_pylist() for c in ("n", "part", "found")), strict=True):
+        for n, part, found in zip(*(answers[c].to_pylist() for c in ("n", "part", "data")), strict=True):
             by_order[n][part] = found
         scale = max(tokens, 1)
         for n, grams in enumerate(chunk.grams(order, parts), 1):
