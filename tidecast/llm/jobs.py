@@ -21,6 +21,7 @@ from tidecast.llm import (
     piece_lattice,
     pivot_index,
     repeated_passages,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -130,3 +131,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
     )
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary overlap in every document."""
+    files = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), *files)
