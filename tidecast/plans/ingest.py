@@ -141,7 +141,7 @@ DAILY_OUTCOME_SQL = with_log(
     "SELECT series_id, CAST(dt AS DATE) AS date, value AS y FROM log WHERE variable_type = 'outcome'"
 )
 
-_SENSOR_DAYS_SQL = """
+SENSOR_DAYS_SQL = """
 , per_instant AS (
     SELECT series_id, metric_name || '__' || coverage AS sensor, dt, avg(value) AS value, count(*) AS n_rows
     FROM log WHERE variable_type = 'feature' GROUP BY ALL
@@ -163,12 +163,12 @@ panel AS (
 )
 """
 
-DAILY_SENSOR_PANEL_SQL = with_log(_SENSOR_DAYS_SQL + "SELECT series_id, sensor, date, value FROM panel")
+DAILY_SENSOR_PANEL_SQL = with_log(SENSOR_DAYS_SQL + "SELECT series_id, sensor, date, value FROM panel")
 
-MEAN_PER_TIMESTAMP_SQL = with_log(_SENSOR_DAYS_SQL + "SELECT series_id, sensor, dt, value, n_rows FROM per_instant")
+MEAN_PER_TIMESTAMP_SQL = with_log(SENSOR_DAYS_SQL + "SELECT series_id, sensor, dt, value, n_rows FROM per_instant")
 
 PIVOT_SENSOR_PANEL_SQL = with_log(
-    _SENSOR_DAYS_SQL
+    SENSOR_DAYS_SQL
     + """
 SELECT series_id, date,
        max(CASE WHEN sensor = 'bed.occupancy__all' THEN value END) AS s0,
@@ -179,7 +179,7 @@ FROM panel GROUP BY ALL
 )
 
 SENSOR_COVERAGE_SQL = with_log(
-    _SENSOR_DAYS_SQL
+    SENSOR_DAYS_SQL
     + """
 SELECT series_id, sensor, CAST(date_trunc('month', date) AS DATE) AS month,
        count(*) AS n_days, count(value) AS n_reported, count(value) / count(*) AS coverage
