@@ -7,7 +7,7 @@ import inspect
 import numpy as np
 
 from tidecast.operators.elastic_net import cv_fit_many, moments, settle, varies
-from tidecast.operators.gp_math import exact_gp_mean, fit_sparse_gp, predict_mean
+from tidecast.operators.gp_math import bound_and_slopes, exact_gp_mean, fit_sparse_gp, learn_inducing_points, predict_mean, rq_kernel
 from tidecast.operators.kalman import smooth_fill
 from tidecast.operators.resampling import bootstrap_quantiles, weekly_bootstrap
 
@@ -136,3 +136,33 @@ def test_bootstrap_bounds_hardly_depend_on_the_seed():
     default = inspect.signature(weekly_bootstrap).parameters["replicates"].default
     bounds = np.array([bootstrap_quantiles(values, default, np.random.default_rng(seed))[1:] for seed in range(100)])
     assert (np.abs(bounds - [lo, hi]) < allowed).mean() >= 0.99
+
+
+def test_slopes_of_the_bound_equal_finite_differences():
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(40, 3)), rng.normal(size=40)
+    theta, z, c, eps = np.log([1.3, 0.7, 1.5, 0.2]), rng.normal(size=(6, 3)), 0.1, 1e-5
+    value, (by_theta, by_c, by_z), _ = bound_and_slopes(theta, c, z, x, y, points=True)
+    at = np.r_[theta, c, z.ravel()]
+
+    def bound(v):
+        return bound_and_slopes(v[:4], v[4], v[5:].reshape(z.shape), x, y)[0]
+
+    steps = eps * np.eye(len(at))
+    differences = [(bound(at + step) - bound(at - step)) / (2 * eps) for step in steps]
+    assert np.allclose(np.r_[by_theta, by_c, by_z.ravel()], differences, rtol=1e-5, atol=1e-5)
+    k, q = (rq_kernel(a, b, 1.3, 0.7, 1.5) for a, b in ((z, z), (z, x)))
+    approx = q.T @ np.linalg.solve(k + 1.5e-6 * np.eye(6), q)
+    cov = approx + 0.2 * np.eye(40)
+    direct = -0.5 * (np.linalg.slogdet(2 * np.pi * cov)[1] + (y - c) @ np.linalg.solve(cov, y - c) + (40 * 1.5 - np.trace(approx)) / 0.2)
+    assert np.isclose(value, direct, rtol=1e-8)
+
+
+def test_learned_inducing_points_raise_the_bound():
+    rng = np.random.default_rng(8)
+    x = rng.uniform(-3, 3, size=(120, 2))
+    y = np.sin(2 * x[:, 0]) * x[:, 1] + 0.1 * rng.normal(size=120)
+    hyper, _, c, fixed = fit_sparse_gp(x, y, x[:10])
+    z, hyper, w, c, learned = learn_inducing_points(x, y, x[:10], hyper, c)
+    assert learned == sorted(learned, reverse=True) and learned[-1] < fixed[-1] - 0.1
+    assert np.mean((predict_mean(x, z, w, c, hyper) - y) ** 2) < 0.5 * y.var()

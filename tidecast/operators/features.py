@@ -86,14 +86,15 @@ def build_features(
 def fill_forward_backward(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order_col: str) -> DataFrame:
     """Forward fill, then backward fill, then zero, per ``keys`` in ``order_col`` order.
 
-    Non-NULL cells never change; an all-NULL column becomes 0.
+    Non-NULL cells never change; an all-NULL column becomes 0.  Only cells before the first value are filled backward, so
+    one frame over all rows serves them, where a frame from each row to the end would take quadratic time.
     """
     w = Window.partitionBy(*keys).orderBy(order_col)
     before = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = [
         F.coalesce(
-            F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after), F.lit(0.0)
+            F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(whole), F.lit(0.0)
         ).alias(c)
         for c in columns
     ]

@@ -15,8 +15,8 @@ from tidecast.functions.timefns import calendar_encoding as encode_calendar
 from tidecast.operators import anchors as anchor_ops
 from tidecast.operators import features as feature_ops
 from tidecast.operators import lookups
-from tidecast.operators.daily import daily_outcome, daily_sensor_panel, daily_sensor_values, outcome_series
-from tidecast.plans.common import load_log, with_log
+from tidecast.operators.daily import daily_outcome, daily_sensor_values, outcome_series
+from tidecast.plans.common import load_log, load_model_log, load_sensor_panel, with_log
 
 OUTCOME_LAGS = (4, 5, 6, 7, 13, 14, 20, 21, 28)
 SENSOR_LAGS = (0, 1, 2, 4, 6, 7, 11, 13, 14, 20, 21, 32)
@@ -64,7 +64,7 @@ def outcome_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_lags(spark: SparkSession, folder: str) -> DataFrame:
     """The three selected sensors on D - k at every anchor, one row per slot and lag."""
-    log = load_log(spark, folder)
+    log = load_model_log(spark, folder)
     _, _, both = anchor_sets(log)
     values = daily_sensor_values(log, sensors=SELECTED_SENSORS)
     slots = F.array(*[F.struct(F.lit(i).alias("slot"), F.lit(s).alias("sensor")) for i, s in enumerate(SELECTED_SENSORS)])
@@ -118,17 +118,17 @@ def feature_table(log: DataFrame, spec: FeatureSpec, fill: bool = True) -> DataF
 
 def features_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The 24-column calendar feature set per series and anchor (not yet filled)."""
-    return feature_table(load_log(spark, folder), CALENDAR_FEATURES, fill=False)
+    return feature_table(load_model_log(spark, folder), CALENDAR_FEATURES, fill=False)
 
 
 def features_informed(spark: SparkSession, folder: str) -> DataFrame:
     """The 44-column informed-lag feature set per series and anchor (not yet filled)."""
-    return feature_table(load_log(spark, folder), INFORMED_FEATURES, fill=False)
+    return feature_table(load_model_log(spark, folder), INFORMED_FEATURES, fill=False)
 
 
 def feature_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation of the filled non-calendar features over training anchors."""
-    log = load_log(spark, folder)
+    log = load_model_log(spark, folder)
     out = []
     for spec in (CALENDAR_FEATURES, INFORMED_FEATURES):
         table = feature_table(log, spec).filter(F.col("batch") == "training")
@@ -138,7 +138,7 @@ def feature_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The dense sensor panel filled forward, then backward, then with zero, per series and sensor."""
-    panel = daily_sensor_panel(load_log(spark, folder)).withColumn("filled", F.col("value").isNull())
+    panel = load_sensor_panel(spark, folder).withColumn("filled", F.col("value").isNull())
     return feature_ops.fill_forward_backward(panel, ["value"], ["series_id", "sensor"], "date").select(
         "series_id", "sensor", "date", "value", "filled"
     )

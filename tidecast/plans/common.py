@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidecast.operators.daily import daily_outcome, outcome_series
+from tidecast.config import SELECTED_SENSORS
+from tidecast.functions.names import sensor_key
+from tidecast.operators.daily import daily_outcome, daily_sensor_values, densify_sensors
 from tidecast.operators.forecasts import latest_runs
+from tidecast.session import fresh_work_path
 from tidecast.sources.observations import typed_log
+from tidecast.sources.stage import materialize
 from tidecast.sources.tables import read_forecasts, read_raw_log
 
 
@@ -15,6 +19,22 @@ def load_log(spark: SparkSession, folder: str, include_late: bool = True) -> Dat
     return typed_log(read_raw_log(spark, folder, include_late))
 
 
+def load_model_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The few rows of the log that model features are made of: the outcome and the selected sensors.
+
+    They are stored, so that a job which needs them in several places reads and parses each release once.
+    """
+    sensor = sensor_key(F.col("metric_name"), F.col("coverage"))
+    used = (F.col("variable_type") == "outcome") | sensor.isin(list(SELECTED_SENSORS))
+    return materialize(load_log(spark, folder).filter(used), fresh_work_path(spark, "model_log"))
+
+
+def load_sensor_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily medians of all sensors on a dense calendar, from one pass over the log."""
+    values = materialize(daily_sensor_values(load_log(spark, folder)), fresh_work_path(spark, "daily_sensors"))
+    return densify_sensors(values)
+
+
 def load_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Daily outcome ``series_id, date, y`` from both releases."""
     return daily_outcome(load_log(spark, folder))

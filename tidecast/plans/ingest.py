@@ -15,7 +15,7 @@ from tidecast.session import work_path
 from tidecast.sources.observations import TYPED_COLUMNS, as_of, parse_log, quarantined_rows, typed_log
 from tidecast.sources.stage import materialize
 from tidecast.sources.tables import read_raw_log
-from tidecast.plans.common import load_log, with_log
+from tidecast.plans.common import load_log, load_sensor_panel, with_log
 
 
 def _folder_key(folder: str) -> str:
@@ -45,7 +45,7 @@ def daily_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sensor_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Dense daily panel of noon-day sensor medians per series."""
-    return daily.daily_sensor_panel(load_log(spark, folder))
+    return load_sensor_panel(spark, folder)
 
 
 def daily_metric_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +60,12 @@ def mean_per_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_sensor_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Wide daily panel with the three selected sensors as slots s0, s1, s2."""
-    return daily.pivot_sensor_panel(daily.daily_sensor_panel(load_log(spark, folder)), SELECTED_SENSORS)
+    return daily.pivot_sensor_panel(load_sensor_panel(spark, folder), SELECTED_SENSORS)
 
 
 def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of days each sensor reports per calendar month of the series' calendar."""
-    panel = daily.daily_sensor_panel(load_log(spark, folder))
+    panel = load_sensor_panel(spark, folder)
     return (
         panel.withColumn("month", F.trunc("date", "month"))
         .groupBy("series_id", "sensor", "month")
