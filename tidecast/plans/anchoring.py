@@ -9,6 +9,7 @@ from tidecast.config import (
     DEFAULT_CALENDAR,
     INFORMED_FEATURES,
     SELECTED_SENSORS,
+    Calendar,
     FeatureSpec,
 )
 from tidecast.functions.timefns import calendar_encoding as encode_calendar
@@ -22,10 +23,10 @@ OUTCOME_LAGS = (4, 5, 6, 7, 13, 14, 20, 21, 28)
 SENSOR_LAGS = (0, 1, 2, 4, 6, 7, 11, 13, 14, 20, 21, 32)
 
 
-def anchor_sets(log: DataFrame):
+def anchor_sets(log: DataFrame, cal: Calendar = DEFAULT_CALENDAR):
     """Training anchors, assessment anchors and both together (with ``batch``)."""
-    training = anchor_ops.training_anchors(log, DEFAULT_CALENDAR)
-    assessment = anchor_ops.assessment_anchors(outcome_series(log), DEFAULT_CALENDAR)
+    training = anchor_ops.training_anchors(log, cal)
+    assessment = anchor_ops.assessment_anchors(outcome_series(log), cal)
     return training, assessment, anchor_ops.all_anchors(training, assessment)
 
 
@@ -106,11 +107,11 @@ def target_scaler(spark: SparkSession, folder: str) -> DataFrame:
     return feature_ops.target_scaler(lookups.long_targets(training, daily_outcome(log), DEFAULT_CALENDAR))
 
 
-def feature_table(log: DataFrame, spec: FeatureSpec, fill: bool = True) -> DataFrame:
+def feature_table(log: DataFrame, spec: FeatureSpec, fill: bool = True, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One feature set for training and assessment anchors, filled per batch."""
-    _, _, both = anchor_sets(log)
+    _, _, both = anchor_sets(log, cal)
     frame = feature_ops.daily_frame(both, daily_outcome(log), daily_sensor_values(log, sensors=SELECTED_SENSORS))
-    table = feature_ops.build_features(spec, both, frame, DEFAULT_CALENDAR)
+    table = feature_ops.build_features(spec, both, frame, cal)
     if fill:
         table = feature_ops.fill_forward_backward(table, spec.columns()[5:], ["series_id", "batch"], "anchor")
     return table.select("series_id", "anchor", "batch", *spec.columns())
