@@ -108,12 +108,12 @@ def target_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table(log: DataFrame, spec: FeatureSpec, fill: bool = True, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """One feature set for training and assessment anchors, filled per batch."""
+    """One feature set for training and assessment anchors, filled unless told otherwise."""
     _, _, both = anchor_sets(log, cal)
     frame = feature_ops.daily_frame(both, daily_outcome(log), daily_sensor_values(log, sensors=SELECTED_SENSORS))
     table = feature_ops.build_features(spec, both, frame, cal)
     if fill:
-        table = feature_ops.fill_forward_backward(table, spec.columns()[5:], ["series_id", "batch"], "anchor")
+        table = feature_ops.fill_features(table, spec.columns()[5:])
     return table.select("series_id", "anchor", "batch", *spec.columns())
 
 
