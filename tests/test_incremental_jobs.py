@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tidecast.plans import refresh
+from tidecast.plans import evaluation, refresh
 from tidecast.operators import daily
 from tidecast.plans.common import load_log
 from tidecast.streaming import noon_rollup
@@ -68,3 +68,30 @@ def test_stream_flags_days_past_the_lateness_bound(spark, tmp_path):
     # The newest noon day is 19 October; 45 days before it is 4 September.
     assert {r[0] for r in table.where("closed").select("date").collect()} == {dt.date(2025, 9, d) for d in (1, 2, 3)}
     assert as_set(table.select("series_id", "sensor", "date", "value")) == medians(spark, folder)
+
+
+def test_a_corrected_release_replaces_what_only_its_old_version_had(spark, tmp_path):
+    """The first late release reaches back to 4 September and has a day that the corrected one lacks."""
+    folder = str(tmp_path)
+    write_release(spark, f"{folder}/observations.parquet", dt.date(2025, 9, 1), 8, 10)
+    write_release(spark, f"{folder}/old/late.parquet", dt.date(2025, 9, 4), 9, 100)
+    write_release(spark, f"{folder}/late_observations.parquet", dt.date(2025, 9, 6), 6, 20)
+    store = refresh.LogStore(spark, f"{folder}/store")
+    store.load_release(f"{folder}/observations.parquet", "main")
+    store.load_release(f"{folder}/old/late.parquet", "late")
+    store.load_release(f"{folder}/late_observations.parquet", "late")
+    assert as_set(store.panel()) == as_set(daily.daily_sensor_panel(load_log(spark, folder)))
+
+
+def test_a_second_merge_starts_from_the_table_of_the_first(spark, tmp_path):
+    """Made-up runs: the first file's newer run survives a later file that holds an older one."""
+    def write(day: int, yhat: float, h: int) -> None:
+        rows = [("A", "m", dt.date(2026, 1, 1), h, yhat, dt.datetime(2026, 1, day))]
+        kinds = "series_id string, model string, anchor date, h int, yhat double, fitted_at timestamp_ntz"
+        spark.createDataFrame(rows, kinds).write.mode("overwrite").parquet(f"{tmp_path}/model_forecasts.parquet")
+
+    found = []
+    for day, yhat, h in ((5, 1.0, 1), (3, 2.0, 1), (4, 3.0, 2)):
+        write(day, yhat, h)
+        found = {(r["h"], r["yhat"]) for r in evaluation.merge_forecast_runs(spark, str(tmp_path)).collect()}
+    assert found == {(1, 1.0), (2, 3.0)}

@@ -8,7 +8,8 @@ import numpy as np
 
 from tidecast.operators.elastic_net import cv_fit_many, moments, settle, varies
 from tidecast.operators.gp_math import bound_and_slopes, exact_gp_mean, fit_sparse_gp, learn_inducing_points, predict_mean, rq_kernel
-from tidecast.operators.kalman import smooth_fill
+from tidecast.operators import kalman
+from tidecast.operators.kalman import best_ratios, smooth_fill
 from tidecast.operators.resampling import bootstrap_quantiles, weekly_bootstrap
 
 
@@ -99,6 +100,14 @@ def test_kalman_fill_recovers_a_line_and_keeps_observed_values():
     assert np.array_equal(filled[observed], y[observed])
 
 
+def test_kalman_ratios_are_at_least_as_likely_as_any_on_a_fine_grid():
+    rng = np.random.default_rng(9)
+    y = np.cumsum(0.7 * rng.normal(size=150)) + rng.normal(size=150)
+    y[40:55] = np.nan
+    fine = 10.0 ** np.array([(a, b) for a in np.arange(-3, 2, 0.1) for b in np.arange(-6, 0, 0.25)])
+    assert best_ratios(y)[1] >= np.nanmax(kalman._filter(y, fine)[0]) - 1e-3
+
+
 def test_kalman_leaves_short_variables_unfilled():
     y = np.array([np.nan, 1.0, np.nan, 2.0, np.nan])
     assert np.array_equal(np.isnan(smooth_fill(y)), np.isnan(y))

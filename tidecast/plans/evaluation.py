@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidecast.config import DEFAULT_CALENDAR, ELASTIC_NET, GP_CALENDAR, GP_INFORMED, BlendParams
@@ -11,6 +13,8 @@ from tidecast.operators.daily import daily_outcome
 from tidecast.operators.anchors import assessment_anchors
 from tidecast.operators.forecasts import in_anchor_range, latest_runs, with_actuals
 from tidecast.plans.common import load_log, with_log
+from tidecast.session import work_path
+from tidecast.sources.forecast_store import upsert_runs
 from tidecast.sources.tables import read_forecasts
 
 CAL = DEFAULT_CALENDAR
@@ -77,11 +81,11 @@ def sample_trajectories(spark: SparkSession, folder: str, n: int = 15, seed: int
 
 
 def merge_forecast_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-forecast table: the latest run of every cell (see also the upsert in ``tidecast.sources.forecast_store``)."""
-    from tidecast.sources.forecast_store import upsert_runs
-    from tidecast.session import fresh_work_path
+    """Merge the stored runs of a folder into its current-forecast table, which holds the latest run of every cell.
 
-    store = fresh_work_path(spark, "current_forecasts")
+    The table stays below the shared work folder: the next merge starts from it.
+    """
+    store = work_path(spark, "current_forecasts", hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16])
     return upsert_runs(spark, read_forecasts(spark, folder), store)
 
 
@@ -153,7 +157,7 @@ def baseline_candidates(series: DataFrame, y: DataFrame) -> DataFrame:
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Band MSE of every stored model, their equal mix and three baselines over the assessment anchors."""
     y = daily_outcome(load_log(spark, folder))
-    series = latest_runs(read_forecasts(spark, folder)).select("series_id").distinct()
+    series = read_forecasts(spark, folder).select("series_id").union(y.select("series_id")).distinct()
     everything = stored_candidates(spark, folder).unionByName(baseline_candidates(series, y))
     paired = lookups.lookup_outcome(everything.withColumn("target_date", F.date_add("anchor", F.col("h"))), y, out="actual")
     table = scoring.band_mse_wide(paired, ["series_id", "candidate"])
@@ -440,7 +444,7 @@ FROM g
 MODEL_LEADERBOARD_SQL = with_log(
     """
 , lr AS (SELECT * FROM latest WHERE anchor BETWEEN DATE '2025-09-30' AND DATE '2026-03-21'),
-fs AS (SELECT DISTINCT series_id FROM latest),
+fs AS (SELECT series_id FROM latest UNION SELECT series_id FROM outcome_series),
 fa AS (
     SELECT s.series_id, CAST(d.generate_series AS DATE) AS anchor
     FROM fs s, generate_series(TIMESTAMP '2025-09-30', TIMESTAMP '2026-03-21', INTERVAL 1 DAY) d
