@@ -118,12 +118,12 @@ def _dictionary(data: list[bytes], params: CompressionParams) -> bytes:
 def fit_quality(docs: DataFrame, labels: DataFrame, params: CompressionParams = CompressionParams()) -> CompressionModel:
     """Fit on a bounded sample of ``docs`` that ``labels`` marks 1 (good) or 0 (bad) in column ``quality``.
 
-    Raises ``ValueError`` if either class has fewer than two usable examples.
+    With fewer than two usable examples of either class there is nothing to learn: every text then scores 0.5.
     """
     sample = labelled_sample(docs, labels, "quality", params.per_class)
     bad, good = ([t for t, y in sample if t and y == k] for k in (0, 1))
     if min(len(bad), len(good)) < 2:
-        raise ValueError("the quality classifier needs at least two texts of each class")
+        return CompressionModel([], [], params)
     return fit_texts(good, bad, params)
 
 

@@ -207,12 +207,15 @@ def _set_cuts(model: ToxicityModel, data: list[np.ndarray], labels: np.ndarray)
 def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
     """Fit on a bounded sample of ``docs`` that ``labels`` marks 1 (toxic) or 0 (clean) in column ``toxic``.
 
-    Raises ``ValueError`` if either class has fewer than two usable examples.
+    With fewer than two usable examples of either class there is nothing to learn: every text then scores 0.5.
     """
     sample = [(t, y) for t, y in labelled_sample(docs, labels, "toxic", params.per_class) if t]
     y = np.array([y for _, y in sample], float)
     if min((y == 1).sum(), (y == 0).sum()) < 2:
-        raise ValueError("the toxicity classifier needs at least two texts of each class")
+        model = ToxicityModel(params)
+        model.bias = np.float32(0)
+        model.cuts = dict.fromkeys(LANGUAGES, float(np.log(params.cut / (1 - params.cut))))
+        return model
     return fit_texts([t for t, _ in sample], y, params)
 
 
