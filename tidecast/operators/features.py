@@ -102,8 +102,8 @@ def fill_forward_backward(df: DataFrame, columns: Sequence[str], keys: Sequence[
     return df.select(*others, *filled)
 
 
-def fill_features(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill a feature table: a missing value takes the latest earlier one of its series, and 0 if there is none.
+def fill_features(features: DataFrame, columns: Sequence[str], otherwise: float | None = 0.0) -> DataFrame:
+    """Fill a feature table: a missing value takes the latest earlier one of its series, and ``otherwise`` if there is none.
 
     Training anchors before the first value take that one, as all of them are known when a model is fitted; a forecast
     never reads a later value.
@@ -112,7 +112,7 @@ def fill_features(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     batch = Window.partitionBy("series_id", "batch").orderBy("anchor").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     training = F.col("batch") == "training"
     filled = [
-        F.coalesce(F.last(c, True).over(series), F.when(training, F.first(c, True).over(batch)), F.lit(0.0)).alias(c) for c in columns
+        F.coalesce(F.last(c, True).over(series), F.when(training, F.first(c, True).over(batch)), F.lit(otherwise)).alias(c) for c in columns
     ]
     return features.select(*[c for c in features.columns if c not in columns], *filled)
 
