@@ -129,6 +129,22 @@ def test_most_links_are_found_when_a_third_of_the_vectors_are_near_copies(spark)
         assert sum(r["n_links"] for r in found[part]) >= 0.95 * linked[part].sum() > 0
 
 
+def test_vectors_with_a_common_direction_are_not_all_compared(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(unit(rng.normal(size=(3000, 64))) + np.sqrt(0.85 / 0.15) / 8)
+    x[2000:] = unit(x[:1000] + rng.normal(size=(1000, 64)) * 0.015)
+    assert 0.8 < (x[:1000] @ x[1000:2000].T).mean() < 0.9
+    linked = (x @ x.T >= 0.95).sum() - len(x)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    assert sum(r["n_links"] for r in pivot_index.group_near_vectors(table).collect()) >= 0.95 * linked >= 1900
+    vectors = table.selectExpr("vec_id", "1L AS copies", "embedding AS vector")
+    params = pivot_index.PivotParams()
+    lists = pivot_index.inverted_lists(vectors, *pivot_index.choose_pivots(vectors, params), params)
+    compared = sum(r["count"] ** 2 for r in lists.groupBy("list").count().collect())
+    assert compared < 0.1 * len(x) ** 2
+
+
 def test_fingerprints_of_edits_and_of_the_next_document(spark):
     rng = random.Random(7)
     texts = [" ".join(f"w{rng.randint(0, 4000)}" for _ in range(rng.randint(40, 300))) for _ in range(80)]

@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 Every vector is described by its nearest reference points (pivots), in order of closeness.  Vectors that point almost
-the same way see almost the same pivots first.  The inverted lists hold, for each pair of pivots, the vectors that have
+the same way see almost the same pivots first.  Closeness to pivots is measured from the centre of the vectors: embeddings
+often share a common direction, and seen from the origin all of them would be close to each other.  The inverted lists hold, for each pair of pivots, the vectors that have
 both among their nearest; vectors that meet in a list and share enough pivots are compared exactly.
 
 A list is cut into blocks of bounded size, and each pair of blocks is compared as a matrix product.  A task returns one
@@ -28,7 +29,7 @@ class PivotParams:
     """Least cosine of a link, number of pivots, how many describe a vector, and the shared ones a candidate needs.
 
     The pivots are up to ``pivots`` vectors out of the first ``sample`` by hash, with a cosine below ``apart`` to each
-    other; every vector is indexed.
+    other as seen from the centre of that sample; every vector is indexed.
     """
 
     cosine: float = 0.95
@@ -47,8 +48,10 @@ def usable(column: str) -> F.Column:
     return F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, params: PivotParams) -> np.ndarray:
-    """Unit vectors from a sample of distinct vectors, chosen by hash; shorter ones are filled up with zeros.
+def choose_pivots(vectors: DataFrame, params: PivotParams) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of a sample of distinct vectors, chosen by hash, and the directions of the pivots from there.
+
+    The vectors count by their direction only; shorter ones are filled up with zeros.
 
     A vector close to a chosen one is passed over.  Otherwise a large group of near copies would hold many pivots, all
     about equally close to its vectors, and which of them are the nearest would be left to chance.
@@ -58,25 +61,30 @@ def choose_pivots(vectors: DataFrame, params: PivotParams) -> np.ndarray:
     for i, row in enumerate(rows):
         units[i, : len(row)] = row
     units /= np.linalg.norm(units, axis=1, keepdims=True)
+    centre = units.sum(0) / max(len(units), 1)
+    units -= centre
+    units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), np.finfo(float).tiny)
     chosen, free = [], np.ones(len(units), bool)
     while free.any() and len(chosen) < params.pivots:
         chosen.append(int(free.argmax()))
         free &= units @ units[chosen[-1]] < params.apart
         free[chosen[-1]] = False
-    return units[chosen]
+    return centre, units[chosen]
 
 
-def inverted_lists(vectors: DataFrame, pivots: np.ndarray, params: PivotParams) -> DataFrame:
+def inverted_lists(vectors: DataFrame, centre: np.ndarray, pivots: np.ndarray, params: PivotParams) -> DataFrame:
     """``list`` and ``vec_id`` for each pair of pivots among a vector's nearest, with the vector and its nearest pivots."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = vectors.sparkSession.sparkContext.broadcast((centre, pivots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, pivots = shared.value
         for batch in slices(batches, 2048):
             rows = []
             for vec_id, copies, vector in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 x = np.array(vector, np.float64)
-                width = min(len(x), shared.value.shape[1])
-                near = np.argsort(-(shared.value[:, :width] @ x[:width]), kind="stable")[: params.nearest]
+                width = min(len(x), len(centre))
+                seen = x[:width] / np.linalg.norm(x) - centre[:width]
+                near = np.argsort(-(pivots[:, :width] @ seen), kind="stable")[: params.nearest]
                 # Vectors of another length are never compared, so the length is part of the list's name.
                 rows.append((vec_id, copies, x.tobytes(), near.tolist(), len(x)))
             names = ["vec_id", "copies", "vector", "near", "size"]
@@ -164,7 +172,7 @@ def group_near_vectors(embeddings: DataFrame, params: PivotParams = PivotParams(
     rows = embeddings.select("vec_id", F.when(usable("embedding"), vector).alias("vector"))
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = store(classes, "vector-classes")
-    lists = inverted_lists(classes, choose_pivots(classes, params), params)
+    lists = inverted_lists(classes, *choose_pivots(classes, params), params)
     found = store(linked_vectors(lists, params), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
