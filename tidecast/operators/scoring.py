@@ -54,6 +54,12 @@ def band_mse_wide(paired: DataFrame, keys: Sequence[str], yhat: str = "yhat", ac
     )
 
 
+def band_errors_of(groups: DataFrame, paired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``groups`` with ``mse_1_5``, ``mse_6_10`` and ``n``, the valid pairs of both bands; groups without one stay."""
+    counts = paired.filter(valid_pair(F.col("yhat"), F.col("actual"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return groups.join(band_mse_wide(paired, keys), list(keys), "left").join(counts, list(keys), "left").fillna(0, ["n"])
+
+
 def mse_valid_only(paired: DataFrame, keys: Sequence[str], yhat: str = "yhat", actual: str = "actual") -> DataFrame:
     """MSE and count per ``keys``, over valid pairs only; groups without one vanish."""
     ok = valid_pair(F.col(yhat), F.col(actual))
