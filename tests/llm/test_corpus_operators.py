@@ -35,6 +35,20 @@ def test_components_of_paths_stars_and_loops(spark):
     assert {r["id"]: r["component"] for r in found} == {i: expected[i] for i in {x for a, b in links if a != b for x in (a, b)}}
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shared_keys_never_pass_through_the_driver(spark):
+    """A document has 100 keys, which Spark doesn't expect of the few bytes that hold its hashes."""
+    docs = spark.createDataFrame([(i, f"some words of document {i // 2}") for i in range(8)], "doc_id long, text string")
+    params = near_duplicates.NearDuplicateParams()
+    shared = near_duplicates.shared_keys(near_duplicates.signatures(docs, params), params)
+    assert "SortMergeJoin" in plan(shared) and "Broadcast" not in plan(shared)
+    assert shared.select("doc_id").distinct().count() == 8
+    assert "Broadcast" not in plan(near_duplicates.group_near_duplicates(docs, params))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     texts: list[str | None] = [None, "", " \n", "one", "One", "two words", "TWO\twords"]
