@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import compression_quality, near_duplicates, packing, repeated_passages, toxicity
-from tidecast.llm.common import read_table, store
+from tidecast.llm.common import join_by_shuffle, read_table, store
 from tidecast.llm.jobs import tokenizer_file
 
 
@@ -52,7 +52,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the first document of each group of near-duplicates: 80 % of the five-word shingles in common."""
     rows = number_rows(docs)
     kept = near_duplicates.group_near_duplicates(rows).where("kept").select("doc_id")
-    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
+    return with_given_ids(join_by_shuffle(rows, kept, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ def test_shared_keys_never_pass_through_the_driver(spark):
     assert "Broadcast" not in plan(near_duplicates.group_near_duplicates(docs, params))
 
 
+def test_pipeline_drops_near_duplicates_without_broadcasts(spark):
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(i, f"some words of document {i // 2}") for i in range(8)], schema)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert "Broadcast" not in plan(kept)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4, 6]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     texts: list[str | None] = [None, "", " \n", "one", "One", "two words", "TWO\twords"]
