@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,14 @@ def test_long_texts_are_hashed_like_short_ones():
     tokens, sizes = ngram_trie.text_tokens([b"", text, b"of"])
     assert sizes.tolist() == [1, 600_001, 2]
     assert np.array_equal(tokens[1:-3].reshape(-1, 5), np.tile(tokens[1:6], (120_000, 1))) and tokens[-2] == tokens[3]
+
+
+def test_large_chunks_are_stored_a_few_together(spark, monkeypatch):
+    """A reader unpacks the chunks of one row group together, so many large ones must not share it."""
+    monkeypatch.setattr(ngram_trie, "CHUNK_TOKENS", 1)
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.hex(F.xxhash64("doc_id", i))))
+    docs = spark.range(512 * 6).select(F.col("id").alias("doc_id")).withColumn("text", words).coalesce(1)
+    chunks = ngram_trie.read_chunks(docs, F.lit(True))
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in chunks.inputFiles()]
+    assert sum(f.num_rows for f in files) >= 6
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 3
