@@ -57,6 +57,18 @@ def test_pipeline_drops_near_duplicates_without_broadcasts(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4, 6]
 
 
+@pytest.mark.parametrize("odd", range(0, 20, 4))
+def test_text_that_varies_on_one_page_is_content(odd):
+    """Made-up pages without an article element; all of them count, not some."""
+    rest = ["The river is low."] * 20
+    rest[odd] = "The river has risen."
+    pages = [f"<body><div class='t'>Report {i} of the day</div><div class='u'>{text}</div></body>" for i, text in enumerate(rest)]
+    wrapper = page_text.induce(pages)
+    assert [page_text.extract(page, wrapper) for page in pages] == [f"Report {i} of the day {text}" for i, text in enumerate(rest)]
+    del pages[odd]
+    assert page_text.extract(pages[0], page_text.induce(pages)).endswith("of the day")
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     texts: list[str | None] = [None, "", " \n", "one", "One", "two words", "TWO\twords"]
