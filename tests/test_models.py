@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 
 import numpy as np
+import pytest
 
 from tidecast.operators.elastic_net import cv_fit_many, moments, settle, varies
 from tidecast.operators.gp_math import bound_and_slopes, exact_gp_mean, fit_sparse_gp, learn_inducing_points, predict_mean, rq_kernel
@@ -108,6 +109,27 @@ def test_kalman_ratios_are_at_least_as_likely_as_any_on_a_fine_grid():
     assert best_ratios(y)[1] >= np.nanmax(kalman._filter(y, fine)[0]) - 1e-3
 
 
+def test_kalman_filter_equals_the_matrix_equations():
+    rng = np.random.default_rng(5)
+    y = np.cumsum(rng.normal(0, 1, 60)) + 20
+    y[[0, 7, 8, 30]] = np.nan
+    level, slope = 0.3, 0.002
+    found, states = kalman._filter(y, np.array([[level, slope]]), keep=True)
+    a, p = np.array([y[1], 0.0]), np.eye(2) * kalman.DIFFUSE * max(np.nanvar(y), 1.0)
+    terms = []
+    for value, (a_before, p_before, a_after, p_after) in zip(y, states, strict=True):
+        assert np.allclose(a_before[0], a) and np.allclose(p_before[0], p)
+        if not np.isnan(value):
+            error, variance = value - a[0], p[0, 0] + 1
+            terms.append((error**2 / variance, np.log(variance)))
+            gain = p[:, 0] / variance
+            a, p = a + gain * error, p - np.outer(gain, gain) * variance
+        assert np.allclose(a_after[0], a) and np.allclose(p_after[0], p)
+        a, p = kalman.T @ a, kalman.T @ p @ kalman.T.T + np.diag([level, slope])
+    squares, logs = np.array(terms[2:]).T
+    assert found[0] == pytest.approx(-0.5 * logs.sum() - 0.5 * len(logs) * np.log(squares.mean()))
+
+
 def test_kalman_leaves_short_variables_unfilled():
     y = np.array([np.nan, 1.0, np.nan, 2.0, np.nan])
     assert np.array_equal(np.isnan(smooth_fill(y)), np.isnan(y))
