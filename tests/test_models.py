@@ -91,6 +91,15 @@ def test_solver_settles_on_columns_that_are_almost_equal():
         assert (np.abs(slope) <= penalty / 2 + 1e-8 * top).all()
 
 
+def test_a_path_solves_several_penalties_at_once(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(90, 6))
+    rounds, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: rounds.append(len(a)) or solve(a, b))
+    cv_fit_many([(x, x[:, 0] + rng.normal(size=90))], 0.5, 10, 100, [np.random.default_rng(8)])
+    assert len(rounds) < 50
+
+
 def test_kalman_fill_recovers_a_line_and_keeps_observed_values():
     truth = 3.0 + 0.5 * np.arange(200)
     y = truth.copy()
