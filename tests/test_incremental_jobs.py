@@ -70,6 +70,18 @@ def test_stream_flags_days_past_the_lateness_bound(spark, tmp_path):
     assert as_set(table.select("series_id", "sensor", "date", "value")) == medians(spark, folder)
 
 
+def test_many_batches_update_the_daily_table_once(spark, tmp_path, monkeypatch):
+    folder, root = f"{tmp_path}/in", f"{tmp_path}/state"
+    write_release(spark, f"{folder}/observations.parquet", dt.date(2025, 9, 1), 4, 10)
+    write_release(spark, f"{folder}/late_observations.parquet", dt.date(2025, 9, 3), 4, 20)
+    stream, spread, updates = noon_rollup.raw_log_stream, noon_rollup.spread_groups, []
+    monkeypatch.setattr(noon_rollup, "raw_log_stream", lambda *args: stream(*args, files_per_batch=1))
+    monkeypatch.setattr(noon_rollup, "spread_groups", lambda *args: updates.append(args) or spread(*args))
+    table = noon_rollup.run_noon_rollup(spark, folder, root)
+    assert spark.read.parquet(f"{root}/readings").select("batch").distinct().count() == 4 and len(updates) == 1
+    assert as_set(table.select("series_id", "sensor", "date", "value")) == medians(spark, folder)
+
+
 def test_a_corrected_release_replaces_what_only_its_old_version_had(spark, tmp_path):
     """The first late release reaches back to 4 September and has a day that the corrected one lacks."""
     folder = str(tmp_path)
