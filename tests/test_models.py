@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 
 import numpy as np
 import pytest
 
 from tidecast.operators.elastic_net import cv_fit_many, moments, settle, varies
-from tidecast.operators.gp_math import bound_and_slopes, exact_gp_mean, fit_sparse_gp, learn_inducing_points, predict_mean, rq_kernel
+from tidecast.operators.gp import fit_models, training_groups
+from tidecast.operators.gp_math import (
+    LOG_BOUNDS,
+    bound_and_slopes,
+    exact_gp_mean,
+    fit_sparse_gp,
+    inverse_of_lower,
+    learn_inducing_points,
+    predict_mean,
+    rq_kernel,
+)
 from tidecast.operators import kalman
 from tidecast.operators.kalman import best_ratios, smooth_fill
 from tidecast.operators.resampling import bootstrap_quantiles, weekly_bootstrap
@@ -206,3 +217,34 @@ def test_learned_inducing_points_raise_the_bound():
     z, hyper, w, c, learned = learn_inducing_points(x, y, x[:10], hyper, c)
     assert learned == sorted(learned, reverse=True) and learned[-1] < fixed[-1] - 0.1
     assert np.mean((predict_mean(x, z, w, c, hyper) - y) ** 2) < 0.5 * y.var()
+
+
+def test_a_fit_takes_few_steps_and_ends_at_the_best_bound(monkeypatch):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(200, 6))
+    y = np.sin(x[:, 0]) + 0.5 * x[:, 1] + 0.1 * rng.normal(size=200)
+    decompositions, cholesky = [], np.linalg.cholesky
+    monkeypatch.setattr(np.linalg, "cholesky", lambda a: decompositions.append(len(a)) or cholesky(a))
+    hyper, _, c, history = fit_sparse_gp(x, y, x[:40])
+    assert len(decompositions) < 30
+    theta = np.log([hyper["lengthscale"], hyper["alpha"], hyper["outputscale"], hyper["noise"]])
+    best = bound_and_slopes(theta, c, x[:40], x, y)[0]
+    assert np.isclose(best / 200, -history[-1], atol=1e-5)
+    low, high = LOG_BOUNDS.T
+    for nearby in np.vstack([0.2 * np.eye(4), -0.2 * np.eye(4)]):
+        assert bound_and_slopes(np.clip(theta + nearby, low, high), c, x[:40], x, y)[0] <= best + 0.01
+
+
+def test_the_inverse_by_halves_equals_the_general_one():
+    a = np.tril(np.random.default_rng(12).normal(size=(101, 101))) + 20 * np.eye(101)
+    assert np.allclose(inverse_of_lower(a), np.linalg.inv(a), atol=1e-12)
+
+
+def test_rows_to_fit_are_not_copied_for_each_horizon(spark):
+    day = dt.date(2024, 1, 1)
+    arrays = spark.createDataFrame([("a", "m", day, "training", [1.0])], "series_id string, model string, anchor date, batch string, x array<double>")
+    targets = spark.createDataFrame([("a", day, 2, None), ("a", day, 1, 0.5)], "series_id string, anchor date, h int, y_scaled double")
+    inducing = spark.createDataFrame([("a", day)], "series_id string, anchor date")
+    groups = training_groups(arrays, targets, inducing)
+    assert [(r.h, r.y_scaled, r.is_inducing) for r in groups.collect()] == [([1, 2], [0.5, None], True)]
+    assert [(r.h, r.n_train) for r in fit_models(groups).collect()] == [(1, 1)]
