@@ -17,6 +17,8 @@ from tidecast.sources.stage import materialize
 from tidecast.sources.tables import read_raw_log
 from tidecast.plans.common import load_log, load_sensor_panel, with_log
 
+ROWS_PER_TASK = 1_000_000
+
 
 def _folder_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -77,12 +79,16 @@ def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def release_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that the later release restates, and whether it revises the value.
 
-    One grouping on the reading key with per-release aggregates; no join.
+    One grouping on the reading key with per-release aggregates; no join.  Few readings share a key, so they are dealt by it
+    before they are grouped, about a million to a task: a task's memory doesn't grow with the log.
     """
-    log = load_log(spark, folder)
+    keys = ["series_id", "metric_name", "coverage", "dt"]
+    tasks = read_raw_log(spark, folder).count() // ROWS_PER_TASK
+    more = [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    log = load_log(spark, folder).repartition(*more, *keys)
     main = F.col("release") == "main"
     late = F.col("release") == "late"
-    per_key = log.groupBy("series_id", "metric_name", "coverage", "dt").agg(
+    per_key = log.groupBy(*keys).agg(
         F.avg(F.when(main, F.col("value"))).alias("main_value"),
         F.avg(F.when(late, F.col("value"))).alias("late_value"),
         F.count_if(main).alias("n_main"),
