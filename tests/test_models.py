@@ -150,6 +150,21 @@ def test_kalman_filter_equals_the_matrix_equations():
     assert found[0] == pytest.approx(-0.5 * logs.sum() - 0.5 * len(logs) * np.log(squares.mean()))
 
 
+def test_kalman_fills_variables_together_as_alone(monkeypatch):
+    rng = np.random.default_rng(10)
+    variables = [np.cumsum(rng.normal(size=n)) + rng.normal(size=n) for n in range(40, 100, 5)]
+    for y in variables:
+        y[[0, 9, 10, 11, -1]] = np.nan
+    calls, run = [], kalman._filter
+    monkeypatch.setattr(kalman, "_filter", lambda *a, **k: calls.append(1) or run(*a, **k))
+    alone, n_alone = [smooth_fill(y) for y in variables], len(calls)
+    together = kalman.fill_together([*variables, np.array([1.0, np.nan, 2.0])])
+    assert len(calls) - n_alone < n_alone / 2
+    assert np.isnan(together.pop()[1])
+    for one, other in zip(alone, together, strict=True):
+        assert np.allclose(one, other, rtol=1e-6)
+
+
 def test_kalman_leaves_short_variables_unfilled():
     y = np.array([np.nan, 1.0, np.nan, 2.0, np.nan])
     assert np.array_equal(np.isnan(smooth_fill(y)), np.isnan(y))
